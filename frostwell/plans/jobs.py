@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from frostwell.operators.aggregates import distinct_wells as _distinct_wells
 from frostwell.operators.cleaning import roster_as_of as _roster_as_of
 from frostwell.operators.joins import production_star_join as _star
+from frostwell.operators.joins import well_history as _well_history
+from frostwell.plans import field as fd
+from frostwell.plans import modeling as md
+from frostwell.plans import sites as st
 from frostwell.plans import winterization as wz
 from frostwell.session import fresh_path
 from frostwell.sources import sinks
 from frostwell.sources.tables import Tables
+from frostwell.streaming import production_upsert as up
 
 
 # --- winterization study -------------------------------------------------
@@ -165,3 +170,170 @@ def significant_wells(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "significant")
     sinks.write_significant_wells(names, path)
     return names
+
+
+# --- field daily series --------------------------------------------------
+
+def _daily(t: Tables) -> DataFrame:
+    return fd.field_daily_table(t.field_volumes, t.field_weather_daily)
+
+
+def _features(t: Tables) -> DataFrame:
+    return fd.field_feature_table(_daily(t))
+
+
+def daily_weather_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Field daily weather with sentinels resolved and every measure numeric."""
+    return fd.daily_weather_typed(Tables(spark, folder).field_weather_daily)
+
+
+def field_daily_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Field daily gas joined to daily weather, day-numbered and gap-filled."""
+    return _daily(Tables(spark, folder))
+
+
+def field_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the field feature table, writes it as a headered CSV folder, reads it back."""
+    path = fresh_path(spark, "field_features")
+    sinks.write_feature_table(_features(Tables(spark, folder)), path)
+    return sinks.read_feature_table(spark, path)
+
+
+def production_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Winter daily field production."""
+    return fd.production_series(_features(Tables(spark, folder)))
+
+
+def temperature_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Winter day-to-day temperature change against production change, with fitted line."""
+    return fd.temperature_change_effect(_features(Tables(spark, folder)))
+
+
+def temperature_level_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Winter mean temperature against production, with fitted line."""
+    return fd.temperature_level_effect(_features(Tables(spark, folder)))
+
+
+def winter_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise correlation of the numeric field features in December-March."""
+    return fd.winter_correlation(_features(Tables(spark, folder)))
+
+
+def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Winter z-scores of production, temperatures, dew points and trend."""
+    return fd.standardized_features(_features(Tables(spark, folder)))
+
+
+def feature_scatter_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned joint counts of the scatter-matrix column pairs."""
+    return fd.feature_scatter_bins(_features(Tables(spark, folder)))
+
+
+def feature_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Kernel density of each scatter-matrix column on an even grid."""
+    return fd.feature_density(_features(Tables(spark, folder)))
+
+
+def temperature_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperatures with five-row rolling minimum high and mean temperature."""
+    return fd.temperature_windows(Tables(spark, folder).field_weather_daily)
+
+
+# --- production models ---------------------------------------------------
+
+def _model_rows(t: Tables) -> DataFrame:
+    return md.production_model_features(_features(t))
+
+
+def production_model_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Label and 16 weather predictors of field production."""
+    return _model_rows(Tables(spark, folder))
+
+
+def model_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded split of the model rows into training and held-out rows."""
+    return md.model_holdout_split(_model_rows(Tables(spark, folder)))
+
+
+def production_model_linear(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear model coefficients; the held-out R² is written to a score table."""
+    coefficients, holdout = md.production_model_linear(spark, _model_rows(Tables(spark, folder)))
+    holdout.write.parquet(fresh_path(spark, "linear_holdout_score"))
+    return coefficients
+
+
+def production_model_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest model of production, scored on held-out rows."""
+    return md.production_model_forest(spark, _model_rows(Tables(spark, folder)))
+
+
+def production_model_kfold(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear model R² on five contiguous folds."""
+    return md.production_model_kfold(_model_rows(Tables(spark, folder)))
+
+
+# --- site weather --------------------------------------------------------
+
+def _linked(t: Tables) -> DataFrame:
+    return st.site_weather_linked(t.site_weather, t.site_wells)
+
+
+def _history(t: Tables) -> DataFrame:
+    return _well_history(t.well_daily, t.well_header, t.site_wells)
+
+
+def _linked_hourly(t: Tables) -> DataFrame:
+    return st.link_hourly_weather(_linked(t), _history(t))
+
+
+def site_weather_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all site weather in one pass and writes it partitioned by site."""
+    path = fresh_path(spark, "site_weather")
+    sinks.write_site_weather(_linked(Tables(spark, folder)), path)
+    return sinks.read_site_weather(spark, path)
+
+
+def empty_site_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures that are missing in every reading of a site."""
+    return st.empty_site_columns(Tables(spark, folder).site_weather)
+
+
+def well_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Current daily production of the wells that have a weather site."""
+    return _history(Tables(spark, folder))
+
+
+def link_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly site readings paired with the same day's production of the site's well."""
+    return _linked_hourly(Tables(spark, folder))
+
+
+def site_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-well correlation of production and hourly weather over complete rows."""
+    return st.site_correlation(_linked_hourly(Tables(spark, folder)))
+
+
+def site_standardized_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-well z-scores of the measures used for the site correlation."""
+    return st.site_standardized_measures(_linked_hourly(Tables(spark, folder)))
+
+
+def year_over_year_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-well autumn-to-autumn gas test on the hourly-linked rows."""
+    return st.year_over_year_test(_linked_hourly(Tables(spark, folder)))
+
+
+def year_over_year_test_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The same test on daily production rows."""
+    return st.year_over_year_test(_history(Tables(spark, folder)))
+
+
+# --- streaming merge of production loads ---------------------------------
+
+def production_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the production loads through the keyed merge and returns the merged table."""
+    table = fresh_path(spark, "production_current")
+    query = up.start_upsert(spark, folder.rstrip("/"), table, fresh_path(spark, "upsert_checkpoint"),
+                            path_glob="well_daily.parquet")
+    query.awaitTermination()
+    return up.read_current(spark, table)

@@ -214,7 +214,8 @@ def well_decay_table(panel: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
 def well_decay(panel: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
     """The panel rows with their well's decay (null when the well has no curve)."""
     rows = panel.select("well_key", "well_id", "date", "gas", p.temp_col)
-    return rows.join(well_decay_table(panel, p), "well_id", "left")
+    return rows.join(well_decay_table(panel, p), "well_id", "left").select(
+        "well_key", "well_id", "date", "gas", p.temp_col, "decay")
 
 
 def _impact_rows(panel: DataFrame, p: StudyPeriods, treatment_end) -> DataFrame:
