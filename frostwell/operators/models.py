@@ -1,11 +1,12 @@
 """Regression models of a label on weather predictors.
 
-Least squares is solved from sufficient statistics: one distributed
-aggregate produces the means and centred co-moments of all predictor and
-label pairs (``pair_moments``), and only that (p+1) x (p+1) summary reaches
-the Spark driver, where a p x p system is solved.  Scoring is a second
-distributed pass.  Five-fold scores reuse one aggregate grouped by fold and
-combine the other folds' moments exactly (Chan's pairwise update).  The
+Least squares is solved from sufficient statistics: two distributed
+aggregates produce the means and the sums of products of deviations of all
+predictor and label pairs, and only that (p+1) x (p+1) summary reaches the
+Spark driver, where a p x p system is solved.  Scoring is another
+distributed pass.  Five-fold scores reuse one aggregate grouped by fold: all
+folds share one centre, so a training set's sums are the other folds' sums
+added up.  The
 forest is MLlib's random forest, trained on the executors.
 """
 
@@ -18,54 +19,62 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostwell.operators.stats import pair_moments
 
 
 @dataclass
 class Moments:
-    """Count, means and centred cross-product matrix of ``names`` (label last)."""
+    """Sums of shifted values ``d = x - shift`` of ``names`` (label last).
+
+    ``n``, ``sx = sum(d)`` and ``pxx = sum(d d')``; the shift is a common
+    centre (the overall means), so sums from disjoint row sets simply add.
+    """
 
     n: float
-    mean: np.ndarray
-    s: np.ndarray
+    sx: np.ndarray
+    pxx: np.ndarray
+    shift: np.ndarray
     names: list[str]
 
     def combine(self, other: "Moments") -> "Moments":
-        if self.n == 0:
-            return other
-        if other.n == 0:
-            return self
-        n = self.n + other.n
-        d = other.mean - self.mean
-        mean = self.mean + d * (other.n / n)
-        s = self.s + other.s + np.outer(d, d) * (self.n * other.n / n)
-        return Moments(n, mean, s, self.names)
-
-
-def _moments_from_rows(rows, names: Sequence[str]) -> Moments:
-    idx = {c: i for i, c in enumerate(names)}
-    p = len(names)
-    s = np.zeros((p, p))
-    mean = np.zeros(p)
-    n = 0.0
-    for r in rows:
-        i, j = idx[r["x"]], idx[r["y"]]
-        s[i, j] = s[j, i] = r["sxy"] or 0.0
-        if i == j:
-            mean[i] = r["mean_x"] or 0.0
-            n = float(r["n"])
-    return Moments(n, mean, s, list(names))
+        return Moments(self.n + other.n, self.sx + other.sx, self.pxx + other.pxx, self.shift,
+                       self.names)
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.shift + self.sx / self.n
+
+    @property
+    def s(self) -> np.ndarray:
+        """Centred cross-product matrix ``sum((x - mean)(x - mean)')``."""
+        return self.pxx - np.outer(self.sx, self.sx) / self.n
 
 
 def collect_moments(df: DataFrame, features: Sequence[str], label: str,
                     keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """Per key, the moments of complete rows (one aggregate; p(p+1)/2 small rows back)."""
+    """Per key, the moments of the complete rows, in two distributed passes.
+
+    Pass one brings the overall means (one row) to the driver; pass two sums
+    products of deviations from them, per key, in one aggregate.  Only
+    ``1 + p + p(p+1)/2`` numbers per key come back.
+    """
     names = [*features, label]
-    rows = pair_moments(df.na.drop(subset=names), names, keys).collect()
-    groups: dict[tuple, list] = {}
-    for r in rows:
-        groups.setdefault(tuple(r[k] for k in keys), []).append(r)
-    return {k: _moments_from_rows(v, names) for k, v in groups.items()}
+    rows = df.na.drop(subset=names)
+    means = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()
+    shift = np.array([float(means[c]) if means[c] is not None else 0.0 for c in names])
+    d = [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(names)]
+    p = len(names)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(d[i]).alias(f"s{i}") for i in range(p)]
+    aggs += [F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i in range(p) for j in range(i, p)]
+    out = {}
+    for r in rows.groupBy(*keys).agg(*aggs).collect():
+        sx = np.array([r[f"s{i}"] for i in range(p)], dtype=float)
+        pxx = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                pxx[i, j] = pxx[j, i] = r[f"p{i}_{j}"]
+        out[tuple(r[k] for k in keys)] = Moments(float(r["n"]), sx, pxx, shift, names)
+    return out
 
 
 def solve_least_squares(m: Moments, tol: float = 1e-10) -> tuple[np.ndarray, float]:

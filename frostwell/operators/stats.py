@@ -165,6 +165,15 @@ def _pairs(cols: Sequence[str], diagonal: bool = True) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i + (0 if diagonal else 1):]]
 
 
+def _upper_pairs(p: int) -> Column:
+    """Indices ``k = i * p + j`` of the pairs ``j >= i`` of ``p`` columns, built inside Spark."""
+    return F.expr(f"filter(sequence(0, {p * p - 1}), k -> k % {p} >= k div {p})")
+
+
+def _names(cols: Sequence[str]) -> Column:
+    return F.array(*[F.lit(c) for c in cols])
+
+
 def pair_moments(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Co-moments of every unordered pair of columns (diagonal included), per key.
 
@@ -173,12 +182,14 @@ def pair_moments(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -
     most one buffer per task, key and pair.  Output: ``keys, x, y, n, sxy,
     sxx, syy, mean_x, mean_y`` over the rows where both values are present.
     """
-    recs = F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv"))
-        for a, b in _pairs(cols)
-    ])
-    long = df.select(*keys, F.inline(recs))
+    p = len(cols)
+    vals = F.array(*[F.col(c).cast("double") for c in cols]).alias("_v")
+    expanded = df.select(*keys, vals, _names(cols).alias("_c"),
+                         F.explode(_upper_pairs(p)).alias("_k"))
+    i = (F.col("_k") / p).cast("int")
+    j = F.col("_k") % p
+    long = expanded.select(*keys, F.col("_c")[i].alias("x"), F.col("_c")[j].alias("y"),
+                           F.col("_v")[i].alias("xv"), F.col("_v")[j].alias("yv"))
     xv, yv = F.col("xv"), F.col("yv")
     return long.groupBy(*keys, "x", "y").agg(
         F.regr_count(yv, xv).alias("n"),
@@ -234,26 +245,97 @@ def listwise_rows(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> tu
     return rows, present
 
 
+def comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per key: row count, means, centred co-moment matrix, minima and maxima of ``cols``.
+
+    Each task reduces its rows to one small summary per key with NumPy (exact
+    two-pass moments per Arrow batch, merged with Chan's update); the shuffle
+    then carries one summary per task and key, and a second step merges them.
+    A key's group in that step holds at most one row per map task, however
+    many rows the key has.  Nulls must already be removed from present
+    columns; a wholly absent column yields meaningless numbers that callers
+    drop.  ``m2`` is the row-major flattened p x p matrix.
+    """
+    import numpy as np
+    import pandas as pd
+
+    # Nested so that the functions below ship to executors by value and need
+    # no copy of this package there.
+    def _combine(a, b):
+        """Chan's pairwise update of ``(n, mean, m2, min, max)`` summaries."""
+        n_a, m_a, s_a, lo_a, hi_a = a
+        n_b, m_b, s_b, lo_b, hi_b = b
+        n = n_a + n_b
+        d = m_b - m_a
+        return (n, m_a + d * (n_b / n), s_a + s_b + np.outer(d, d) * (n_a * n_b / n),
+                np.minimum(lo_a, lo_b), np.maximum(hi_a, hi_b))
+
+    cols = list(cols)
+    keys = list(keys)
+    key_fields = [df.schema[k].simpleString().split(":", 1)[1] for k in keys]
+    schema = ", ".join([f"`{k}` {t}" for k, t in zip(keys, key_fields)]
+                       + ["n long", "mean array<double>", "m2 array<double>",
+                          "lo array<double>", "hi array<double>"])
+
+    def emit(acc):
+        rows = {k: [key[i] for key in acc] for i, k in enumerate(keys)}
+        vals = list(acc.values())
+        rows.update(n=[int(v[0]) for v in vals], mean=[v[1] for v in vals],
+                    m2=[v[2].ravel() for v in vals], lo=[v[3] for v in vals], hi=[v[4] for v in vals])
+        return pd.DataFrame(rows)
+
+    def partial(batches):
+        acc = {}
+        for pdf in batches:
+            for key, g in pdf.groupby(keys, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                x = np.nan_to_num(g[cols].to_numpy(dtype=float))
+                m = x.mean(axis=0)
+                d = x - m
+                summary = (float(len(x)), m, d.T @ d, x.min(axis=0), x.max(axis=0))
+                acc[key] = _combine(acc[key], summary) if key in acc else summary
+        if acc:
+            yield emit(acc)
+
+    def merge(pdf):
+        p = len(cols)
+        acc = None
+        for r in pdf.itertuples(index=False):
+            summary = (float(r.n), np.asarray(r.mean), np.asarray(r.m2).reshape(p, p),
+                       np.asarray(r.lo), np.asarray(r.hi))
+            acc = summary if acc is None else _combine(acc, summary)
+        key = tuple(pdf.iloc[0][k] for k in keys)
+        return emit({key: acc})
+
+    parts = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(partial, schema)
+    return parts.groupBy(*keys).applyInPandas(merge, schema)
+
+
 def correlation_listwise(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per key, Pearson correlation over complete rows after dropping wholly empty columns.
 
     One row per key and ordered pair of the key's remaining columns, diagonal
-    included; ``n`` is the number of complete rows.
+    included; ``n`` is the number of complete rows.  The co-moments come from
+    :func:`comoments` (map-side partial summaries, merged per key); a column
+    whose minimum equals its maximum is constant and gives a null ``r``.
     """
+    cols = list(cols)
+    p = len(cols)
     rows, present = listwise_rows(df, cols, keys)
-    m = pair_moments(rows, cols, keys)
-    pair_list = F.array(*[
-        F.when(F.col(f"{a}__present") & F.col(f"{b}__present"),
-               F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")))
-        for a, b in _pairs(cols)
-    ])
-    wanted = present.select(*keys, F.explode(F.filter(pair_list, lambda p: p.isNotNull())).alias("p"))
-    wanted = wanted.select(*keys, F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-    n_rows = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    upper = (wanted.join(m, [*keys, "x", "y"], "left").join(n_rows, list(keys), "left")
-             .select(*keys, "x", "y",
-                     _pearson(F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy")).alias("r"),
-                     F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("n")))
+    mom = comoments(rows, cols, keys)
+    wide = present.join(mom, list(keys), "left").select(
+        *keys, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "m2", "lo", "hi",
+        F.array(*[F.col(f"{c}__present") for c in cols]).alias("_pres"),
+        _names(cols).alias("_c"), F.explode(_upper_pairs(p)).alias("_k"))
+    i = (F.col("_k") / p).cast("int")
+    j = F.col("_k") % p
+    m2, lo, hi, pres = F.col("m2"), F.col("lo"), F.col("hi"), F.col("_pres")
+    sxy, sxx, syy = m2[F.col("_k")], m2[i * p + i], m2[j * p + j]
+    const = (lo[i] == hi[i]) | (lo[j] == hi[j])
+    ok = (F.col("n") >= 2) & ~F.coalesce(const, F.lit(True)) & (sxx > 0) & (syy > 0)
+    upper = wide.where(pres[i] & pres[j]).select(
+        *keys, F.col("_c")[i].alias("x"), F.col("_c")[j].alias("y"),
+        F.when(ok, sxy / F.sqrt(sxx * syy)).alias("r"), "n")
     return _mirror(upper, keys)
 
 

@@ -18,7 +18,7 @@ from frostwell.plans import field as fd
 from frostwell.plans import modeling as md
 from frostwell.plans import sites as st
 from frostwell.plans import winterization as wz
-from frostwell.session import fresh_path
+from frostwell.session import fresh_path, work_dir
 from frostwell.sources import sinks
 from frostwell.sources.tables import Tables
 from frostwell.streaming import production_upsert as up
@@ -241,8 +241,14 @@ def temperature_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- production models ---------------------------------------------------
 
-def _model_rows(t: Tables) -> DataFrame:
-    return md.production_model_features(_features(t))
+def _model_rows(t: Tables, materialize: bool = False) -> DataFrame:
+    rows = md.production_model_features(_features(t))
+    if materialize:
+        # The fits read these rows several times; a reliable checkpoint (in the
+        # session's shared checkpoint folder) runs the feature windows once.
+        work_dir(t.spark)
+        rows = rows.checkpoint()
+    return rows
 
 
 def production_model_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,19 +263,19 @@ def model_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_model_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Linear model coefficients; the held-out R² is written to a score table."""
-    coefficients, holdout = md.production_model_linear(spark, _model_rows(Tables(spark, folder)))
+    coefficients, holdout = md.production_model_linear(spark, _model_rows(Tables(spark, folder), True))
     holdout.write.parquet(fresh_path(spark, "linear_holdout_score"))
     return coefficients
 
 
 def production_model_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest model of production, scored on held-out rows."""
-    return md.production_model_forest(spark, _model_rows(Tables(spark, folder)))
+    return md.production_model_forest(spark, _model_rows(Tables(spark, folder), True))
 
 
 def production_model_kfold(spark: SparkSession, folder: str) -> DataFrame:
     """Linear model R² on five contiguous folds."""
-    return md.production_model_kfold(_model_rows(Tables(spark, folder)))
+    return md.production_model_kfold(_model_rows(Tables(spark, folder), True))
 
 
 # --- site weather --------------------------------------------------------

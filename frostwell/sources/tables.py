@@ -18,11 +18,12 @@ def read_table(spark: SparkSession, folder: str, name: str, *, as_text: bool = F
     """
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    actual = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         wanted = T.StringType() if as_text else field.dataType
         col = F.col(field.name)
-        if df.schema[field.name].dataType != wanted:
+        if actual[field.name] != wanted:
             col = col.cast(wanted)
         cols.append(col.alias(field.name))
     return df.select(*cols)
