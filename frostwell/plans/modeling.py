@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from frostwell.functions.text import replace_whole
 from frostwell.operators.models import (
-    fit_linear, forest_model, holdout_split, kfold_linear_scores, r2_score,
+    LinearFit, collect_moments, forest_model, holdout_split, kfold_linear_scores, r2_score,
+    solve_least_squares,
 )
 
 LABEL = "production"
@@ -47,14 +48,24 @@ def production_model_linear(spark: SparkSession, model_rows: DataFrame,
 
     Returns ``(coefficients, holdout)``: the ``term, coefficient`` table of
     the fit on all rows, and a one-row table with the R² of a fit on the
-    training rows scored on the held-out rows.
+    training rows scored on the held-out rows.  One moment aggregate grouped
+    by ``is_test`` serves both fits: all rows' moments are the sum of the
+    two groups'.
     """
-    full = fit_linear(model_rows, PREDICTORS, LABEL)
     split = split if split is not None else model_holdout_split(model_rows)
-    train, test = _split(model_rows, split)
-    part = fit_linear(train, PREDICTORS, LABEL)
-    score = r2_score(test, LABEL, part.predict()).select(
-        F.lit("linear").alias("model"), F.col("n_rows").alias("n_test"), "r2")
+    rows = model_rows.join(split, "date", "inner")
+    groups = collect_moments(rows, PREDICTORS, LABEL, keys=("is_test",))
+    train, test = groups.get((False,)), groups.get((True,))
+    parts = [m for m in (train, test) if m is not None]
+    full = LinearFit(list(PREDICTORS), *solve_least_squares(parts[0].combine(parts[1])
+                                                            if len(parts) == 2 else parts[0]))
+    if train is not None:
+        part = LinearFit(list(PREDICTORS), *solve_least_squares(train))
+        score = r2_score(rows.where(F.col("is_test")), LABEL, part.predict())
+    else:
+        score = rows.where(F.lit(False)).groupBy().agg(F.count(F.lit(1)).alias("n_rows"),
+                                                       F.lit(None).cast("double").alias("r2"))
+    score = score.select(F.lit("linear").alias("model"), F.col("n_rows").alias("n_test"), "r2")
     return full.table(spark), score
 
 

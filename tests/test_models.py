@@ -91,3 +91,28 @@ def test_forest_beats_the_mean_on_planted_signal(spark):
     rows = models.holdout_split(df, "date")
     _, r2 = models.forest_model(rows.where(~F.col("is_test")), rows.where(F.col("is_test")), cols, "y")
     assert r2 > 0.8
+
+
+def test_production_model_matches_numpy_on_tables(spark, data_dir):
+    import os
+
+    from frostwell.plans import jobs
+    from frostwell.plans import modeling as md
+    from frostwell.sources.tables import Tables
+
+    rows = md.production_model_features(jobs._features(Tables(spark, os.path.join(data_dir, "sf0.01"))))
+    coef, score = md.production_model_linear(spark, rows)
+    pdf = rows.toPandas()
+    x = np.hstack([pdf[md.PREDICTORS].to_numpy(float), np.ones((len(pdf), 1))])
+    y = pdf["production"].to_numpy(float)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    got = {r.term: r.coefficient for r in coef.collect()}
+    for term, b in zip([*md.PREDICTORS, "intercept"], beta):
+        assert got[term] == pytest.approx(b, rel=1e-8, abs=1e-8)
+    split = md.model_holdout_split(rows).toPandas().set_index("date")
+    test = split.loc[pdf["date"], "is_test"].to_numpy()
+    bt, *_ = np.linalg.lstsq(x[~test], y[~test], rcond=None)
+    pred = x[test] @ bt
+    r2 = 1 - ((y[test] - pred) ** 2).sum() / ((y[test] - y[test].mean()) ** 2).sum()
+    row = score.first()
+    assert row.n_test == int(test.sum()) and row.r2 == pytest.approx(r2, rel=1e-8)
