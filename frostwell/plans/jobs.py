@@ -114,6 +114,12 @@ def well_decay(spark: SparkSession, folder: str) -> DataFrame:
     return wz.well_decay(_panel(Tables(spark, folder)))
 
 
+def decline_curves_early_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Decline curves of the wells on the roster as of the earlier cutoff (2018-01-01)."""
+    p = wz.EARLY
+    return wz.decline_curves(wz.well_monthly_gas(_panel(Tables(spark, folder), p), p))
+
+
 def cold_cohort_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean freezing-day gas per well and cohort, for the impact comparisons."""
     return wz.cold_cohort_means(_panel(Tables(spark, folder)))
@@ -339,7 +345,12 @@ def year_over_year_test_daily(spark: SparkSession, folder: str) -> DataFrame:
 def production_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the production loads through the keyed merge and returns the merged table."""
     table = fresh_path(spark, "production_current")
-    query = up.start_upsert(spark, folder.rstrip("/"), table, fresh_path(spark, "upsert_checkpoint"),
-                            path_glob="well_daily.parquet")
+    path = f"{folder.rstrip('/')}/well_daily.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/well_daily.parquet"):
+        source, glob = folder.rstrip("/"), "well_daily.parquet"
+    else:
+        source, glob = path, None
+    query = up.start_upsert(spark, source, table, fresh_path(spark, "upsert_checkpoint"), path_glob=glob)
     query.awaitTermination()
     return up.read_current(spark, table)

@@ -273,6 +273,8 @@ WELL_MONTHLY_GAS_SQL = f"WITH {_panel('2018-02-07')},\n{_decline()}\nSELECT * FR
 
 DECLINE_CURVES_SQL = f"WITH {_panel('2018-02-07')},\n{_decline()}\nSELECT * FROM decline_curves"
 
+DECLINE_CURVES_EARLY_CUTOFF_SQL = f"WITH {_panel('2018-01-01')},\n{_decline()}\nSELECT * FROM decline_curves"
+
 WELL_DECAY_SQL = f"""WITH {_panel('2018-02-07')},
 {_decline()}
 SELECT p.well_key, p.well_id, p.date, p.gas, p.maximumdrybulbtemp, d.decay

@@ -62,3 +62,13 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     merge(loads, 0)
     merge(loads.where("well_key = 1"), 1)
     assert sorted(up.read_current(spark, table).collect()) == sorted(current_production(loads).collect())
+
+
+def test_job_reads_a_table_folder(spark, scratch):
+    from frostwell.plans import jobs
+
+    loads = _loads(spark)
+    folder = os.path.join(scratch, "tables")
+    loads.repartition(3).write.parquet(os.path.join(folder, "well_daily.parquet"))
+    got = jobs.production_load_upsert(spark, folder)
+    assert sorted(got.collect()) == sorted(current_production(loads).collect())
