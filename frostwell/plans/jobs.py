@@ -130,6 +130,11 @@ def facility_impact(spark: SparkSession, folder: str) -> DataFrame:
     return wz.facility_impact(_panel(Tables(spark, folder)))
 
 
+def facility_map_wells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-well rows behind the facility map: location, decay, cohort means, change."""
+    return wz.facility_map_wells(_panel(Tables(spark, folder)))
+
+
 def facility_impact_early_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The facility impact with every input built for the earlier roster cutoff."""
     p = wz.EARLY
@@ -301,7 +306,10 @@ def _linked_hourly(t: Tables) -> DataFrame:
 def site_weather_linked(spark: SparkSession, folder: str) -> DataFrame:
     """Loads all site weather in one pass and writes it partitioned by site."""
     path = fresh_path(spark, "site_weather")
-    sinks.write_site_weather(_linked(Tables(spark, folder)), path)
+    t = Tables(spark, folder)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sinks.write_site_weather(st.site_weather_linked(t.site_weather, t.site_wells, range_partitions=parts),
+                             path)
     return sinks.read_site_weather(spark, path)
 
 

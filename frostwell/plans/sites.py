@@ -27,15 +27,24 @@ YOY_TREATMENT = (dt.date(2017, 10, 1), dt.date(2017, 12, 31))
 
 
 def site_weather_linked(site_weather: DataFrame, site_wells: DataFrame,
-                        dedupe_keys=("site", "observed_at")) -> DataFrame:
+                        dedupe_keys=("site", "observed_at"),
+                        range_partitions: int | None = None) -> DataFrame:
     """Vendor site weather, each reading once, with site coordinates and the paired well.
 
     Re-sent readings are dropped on ``dedupe_keys`` (a reading is identified
     by its site and time); the key spreads a high-frequency site over many
     tasks.  Latitude and longitude are the two numbers of the ``lat,lon`` site
     text.  A site without a pairing has a null ``api``.
+
+    ``range_partitions`` lays readings out in ranges of site and time before
+    the de-duplication (the same single shuffle), so that a write partitioned
+    by site makes about one file per task and site range instead of one per
+    task and site, and a high-frequency site spans several tasks.
     """
-    readings = site_weather.dropDuplicates(list(dedupe_keys))
+    readings = site_weather
+    if range_partitions:
+        readings = readings.repartitionByRange(range_partitions, *dedupe_keys)
+    readings = readings.dropDuplicates(list(dedupe_keys))
     parts = F.split(F.col("site"), ",")
     with_coords = readings.select(
         "site",

@@ -253,6 +253,20 @@ def _paired_wells(panel: DataFrame, p: StudyPeriods, treatment_end) -> DataFrame
                                        ("facility_name", "latitude", "longitude", "decay")])
 
 
+def facility_map_wells(panel: DataFrame, p: StudyPeriods = DEFAULT, treatment_end=None) -> DataFrame:
+    """Per well behind the facility map: facility, location, decay, cohort means and change.
+
+    With ``d = max(decay, 0)`` the change is ``(gas * (1 + d) - pre) / pre``,
+    null for a zero or missing baseline.  Only wells with both cohorts.
+    """
+    end = treatment_end if treatment_end is not None else p.impact_treatment_end
+    wells = _paired_wells(panel, p, end)
+    d = F.when(F.col("decay") < 0, F.lit(0.0)).otherwise(F.col("decay"))
+    change = F.try_divide(F.col("gas") * (F.lit(1.0) + d) - F.col("pre_gas"), F.col("pre_gas"))
+    return wells.select("well_id", "facility_name", "latitude", "longitude", "decay", "pre_gas",
+                        "gas", change.alias("change"))
+
+
 def facility_impact(panel: DataFrame, p: StudyPeriods = DEFAULT, treatment_end=None,
                     exclude=()) -> DataFrame:
     """Per facility: mean location, summed decline-adjusted freezing-day change, worst flag.
@@ -260,12 +274,8 @@ def facility_impact(panel: DataFrame, p: StudyPeriods = DEFAULT, treatment_end=N
     Per well, with ``d = max(decay, 0)``: ``(gas * (1 + d) - pre) / pre``
     (null for a zero or missing baseline).  Facilities sharing a name merge.
     """
-    end = treatment_end if treatment_end is not None else p.impact_treatment_end
-    wells = _paired_wells(panel, p, end)
-    d = F.when(F.col("decay") < 0, F.lit(0.0)).otherwise(F.col("decay"))
-    changes = wells.withColumn(
-        "change", F.try_divide(F.col("gas") * (F.lit(1.0) + d) - F.col("pre_gas"), F.col("pre_gas")))
-    changes = key_filter(changes, "facility_name", exclude=list(exclude))
+    changes = key_filter(facility_map_wells(panel, p, treatment_end), "facility_name",
+                         exclude=list(exclude))
     rolled = facility_rollup(changes)
     return flag_minimum(rolled, "change_sum", "facility_name").select(
         "facility_name", "latitude", "longitude", "change_sum", "n_wells", "worst")

@@ -290,6 +290,11 @@ FACILITY_IMPACT_SQL = f"""WITH {_panel('2018-02-07')},
 {_facility('2018-02-07', '2018-03-01')}
 SELECT * FROM facility_impact"""
 
+FACILITY_MAP_WELLS_SQL = f"""WITH {_panel('2018-02-07')},
+{_decline()},
+{_facility('2018-02-07', '2018-03-01')}
+SELECT well_id, facility_name, latitude, longitude, decay, pre_gas, gas, change FROM changes"""
+
 FACILITY_IMPACT_EARLY_CUTOFF_SQL = f"""WITH {_panel('2018-01-01')},
 {_decline()},
 {_facility('2018-01-01', '2018-03-01')}
