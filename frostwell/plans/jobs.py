@@ -279,6 +279,12 @@ def production_model_linear(spark: SparkSession, folder: str) -> DataFrame:
     return coefficients
 
 
+def linear_model_holdout_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out R² of the linear model fitted on the training days: ``model, n_test, r2``."""
+    _, holdout = md.production_model_linear(spark, _model_rows(Tables(spark, folder), True))
+    return holdout
+
+
 def production_model_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest model of production, scored on held-out rows."""
     return md.production_model_forest(spark, _model_rows(Tables(spark, folder), True))
