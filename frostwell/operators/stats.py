@@ -21,6 +21,16 @@ from frostwell.functions.stats import two_sided_t_p, welch_columns
 TEST_COLUMNS = ["n_baseline", "n_treatment", "t", "t_cal", "dof", "p_two_sided"]
 
 
+def with_table_statistics(df: DataFrame, stats: Sequence[Column], name: str = "_stats") -> DataFrame:
+    """Adds whole-table aggregates of ``df`` as one struct column ``name``.
+
+    The aggregate is a single scalar subquery projected once; expressions
+    then read its fields from the column.  Referencing the subquery itself in
+    many expressions would plan (and run) it once per reference.
+    """
+    return df.withColumn(name, df.select(F.struct(*stats)).scalar())
+
+
 def welch_test(df: DataFrame, keys: Sequence[str], value: str, in_baseline: Column,
                in_treatment: Column, nulls: str = "propagate") -> DataFrame:
     """Per key, Welch's t-test of ``value`` in the baseline rows against the treatment rows.
@@ -95,8 +105,9 @@ def fit_line(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFra
         coef = df.groupBy(*keys).agg(slope.alias("slope"), intercept.alias("intercept"))
         out = df.join(coef, list(keys), "left")
     else:
-        coef = df.select(F.struct(slope.alias("slope"), intercept.alias("intercept"))).scalar()
-        out = df.withColumns({"slope": coef.getField("slope"), "intercept": coef.getField("intercept")})
+        out = with_table_statistics(df, [slope.alias("slope"), intercept.alias("intercept")])
+        out = out.withColumns({"slope": F.col("_stats.slope"),
+                               "intercept": F.col("_stats.intercept")}).drop("_stats")
     return out.withColumn("fitted", F.col("slope") * xc + F.col("intercept"))
 
 
@@ -146,10 +157,9 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
         mean = {c: F.col(f"{c}__mean") for c in cols}
         sd = {c: F.col(f"{c}__sd") for c in cols}
     else:
-        s = df.select(F.struct(*stats_cols)).scalar()
-        base = df
-        mean = {c: s.getField(f"{c}__mean") for c in cols}
-        sd = {c: s.getField(f"{c}__sd") for c in cols}
+        base = with_table_statistics(df, stats_cols)
+        mean = {c: F.col("_stats").getField(f"{c}__mean") for c in cols}
+        sd = {c: F.col("_stats").getField(f"{c}__sd") for c in cols}
     z = {}
     for c in cols:
         v = F.col(c).cast("double")
@@ -157,8 +167,8 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
             (v - mean[c]) / sd[c])
     out = base.withColumns(z)
     if keys:
-        out = out.drop(*[f"{c}__{k}" for c in cols for k in ("mean", "sd")])
-    return out
+        return out.drop(*[f"{c}__{k}" for c in cols for k in ("mean", "sd")])
+    return out.drop("_stats")
 
 
 def _pairs(cols: Sequence[str], diagonal: bool = True) -> list[tuple[str, str]]:
@@ -352,9 +362,10 @@ def scatter_bins(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
     its maximum (the maximum in the last bin; a constant column in bin 1).
     Only non-empty cells appear.
     """
-    rng = df.select(F.struct(*[f for c in cols for f in (
+    df = with_table_statistics(df, [f for c in cols for f in (
         F.min(F.col(c).cast("double")).alias(f"{c}__lo"),
-        F.max(F.col(c).cast("double")).alias(f"{c}__hi"))])).scalar()
+        F.max(F.col(c).cast("double")).alias(f"{c}__hi"))])
+    rng = F.col("_stats")
     binned = {}
     for c in cols:
         v = F.col(c).cast("double")
