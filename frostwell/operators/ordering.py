@@ -21,9 +21,15 @@ def rank_changes(df: DataFrame, col: str, tiebreak: Sequence[str] = ("well_id",)
 
 def flag_minimum(df: DataFrame, col: str, name: str, out: str = "worst") -> DataFrame:
     """``out`` is true only on the row with the smallest non-null ``col``; ties go to the
-    smallest ``name``.  The arg-min is one aggregate read as a scalar subquery."""
-    best = df.where(F.col(col).isNotNull()).select(
-        F.min(F.struct(F.col(col).alias("v"), F.col(name).alias("k"))).getField("k")).scalar()
+    smallest ``name``.
+
+    Applied to a summary with one row per facility, which the facility
+    dimension bounds.  The arg-min is a minimum over a window spanning the
+    summary, so the plan that built the summary runs once; a scalar subquery
+    would run it a second time.
+    """
+    key = F.when(F.col(col).isNotNull(), F.struct(F.col(col).alias("v"), F.col(name).alias("k")))
+    best = F.min(key).over(Window.partitionBy()).getField("k")
     return df.withColumn(out, F.coalesce(F.col(name) == best, F.lit(False)))
 
 

@@ -35,6 +35,20 @@ def _panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
                                   _station_daily(t), p)
 
 
+def _shared_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
+    """The panel, materialized once for analyses that read it in several branches.
+
+    Decay, cohort means and the two tests each start from the panel; without a
+    cut every branch would repeat the fact-table scan, de-duplicating shuffle
+    and dimension joins.  Writing it once as a table in the session's shared
+    folder runs them once, survives the loss of an executor, and lets each
+    branch read only its columns with its filters pushed into the scan.
+    """
+    path = fresh_path(t.spark, "winterization_panel")
+    _panel(t, p).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def station_daily_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Cleans the station export into typed daily summaries and writes the daily table."""
     t = Tables(spark, folder)
@@ -111,7 +125,7 @@ def decline_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def well_decay(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows with each well's mean monthly decline of its fitted curve."""
-    return wz.well_decay(_panel(Tables(spark, folder)))
+    return wz.well_decay(_shared_panel(Tables(spark, folder)))
 
 
 def decline_curves_early_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,39 +136,39 @@ def decline_curves_early_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def cold_cohort_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean freezing-day gas per well and cohort, for the impact comparisons."""
-    return wz.cold_cohort_means(_panel(Tables(spark, folder)))
+    return wz.cold_cohort_means(_shared_panel(Tables(spark, folder)))
 
 
 def facility_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per facility summed decline-adjusted freezing-day change, worst flagged."""
-    return wz.facility_impact(_panel(Tables(spark, folder)))
+    return wz.facility_impact(_shared_panel(Tables(spark, folder)))
 
 
 def facility_map_wells(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well rows behind the facility map: location, decay, cohort means, change."""
-    return wz.facility_map_wells(_panel(Tables(spark, folder)))
+    return wz.facility_map_wells(_shared_panel(Tables(spark, folder)))
 
 
 def facility_impact_early_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The facility impact with every input built for the earlier roster cutoff."""
     p = wz.EARLY
-    return wz.facility_impact(_panel(Tables(spark, folder), p), p)
+    return wz.facility_impact(_shared_panel(Tables(spark, folder), p), p)
 
 
 def facility_change_range(spark: SparkSession, folder: str) -> DataFrame:
     """Range of facility changes and where zero falls in it."""
-    return wz.facility_change_range(wz.facility_impact(_panel(Tables(spark, folder))))
+    return wz.facility_change_range(wz.facility_impact(_shared_panel(Tables(spark, folder))))
 
 
 def well_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Wells ranked by unadjusted change in mean freezing-day gas."""
-    return wz.well_impact(_panel(Tables(spark, folder)))
+    return wz.well_impact(_shared_panel(Tables(spark, folder)))
 
 
 def _study_table(spark: SparkSession, folder: str) -> DataFrame:
     """Both tests for every panel well, written once so reports reuse the result."""
     t = Tables(spark, folder)
-    tests = wz.study_tests(_panel(t), t.well_header)
+    tests = wz.study_tests(_shared_panel(t), t.well_header)
     path = fresh_path(spark, "winterization_tests")
     tests.write.parquet(path)
     return spark.read.parquet(path)
