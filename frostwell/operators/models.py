@@ -1,9 +1,9 @@
 """Regression models of a label on weather predictors.
 
-Least squares is solved from sufficient statistics: two distributed
-aggregates produce the means and the sums of products of deviations of all
-predictor and label pairs, and only that (p+1) x (p+1) summary reaches the
-Spark driver, where a p x p system is solved.  Scoring is another
+Least squares is solved from sufficient statistics: one distributed pass
+produces the count, means and centred sums of products of all predictor and
+label pairs, and only that (p+1) x (p+1) summary reaches the Spark driver,
+where a p x p system is solved.  Scoring is another
 distributed pass.  Five-fold scores reuse one aggregate grouped by fold: all
 folds share one centre, so a training set's sums are the other folds' sums
 added up.  The
@@ -51,29 +51,34 @@ class Moments:
 
 def collect_moments(df: DataFrame, features: Sequence[str], label: str,
                     keys: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """Per key, the moments of the complete rows, in two distributed passes.
+    """Per key, the moments of the complete rows, in one distributed pass.
 
-    Pass one brings the overall means (one row) to the driver; pass two sums
-    products of deviations from them, per key, in one aggregate.  Only
-    ``1 + p + p(p+1)/2`` numbers per key come back.
+    Each task reduces its rows to a count, mean vector and centred
+    cross-product matrix per key with NumPy; the partials are merged per key
+    (see :func:`frostwell.operators.stats.comoments`).  Only one summary per
+    key, ``1 + p + p^2`` numbers, reaches the Spark driver, where the keys'
+    summaries are re-expressed about their pooled mean so that they add.
     """
+    from frostwell.operators.stats import comoments
+
     names = [*features, label]
     rows = df.na.drop(subset=names)
-    means = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()
-    shift = np.array([float(means[c]) if means[c] is not None else 0.0 for c in names])
-    d = [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(names)]
+    group = list(keys) or ["_all"]
+    if not keys:
+        rows = rows.withColumn("_all", F.lit(0))
+    summaries = comoments(rows, names, group).collect()
+    if not summaries:
+        return {}
     p = len(names)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(d[i]).alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(d[i] * d[j]).alias(f"p{i}_{j}") for i in range(p) for j in range(i, p)]
+    n = np.array([float(r["n"]) for r in summaries])
+    means = np.array([np.asarray(r["mean"], dtype=float) for r in summaries])
+    shift = (n[:, None] * means).sum(axis=0) / n.sum()
     out = {}
-    for r in rows.groupBy(*keys).agg(*aggs).collect():
-        sx = np.array([r[f"s{i}"] for i in range(p)], dtype=float)
-        pxx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                pxx[i, j] = pxx[j, i] = r[f"p{i}_{j}"]
-        out[tuple(r[k] for k in keys)] = Moments(float(r["n"]), sx, pxx, shift, names)
+    for r, n_k, mean_k in zip(summaries, n, means):
+        d = mean_k - shift
+        m2 = np.asarray(r["m2"], dtype=float).reshape(p, p)
+        key = tuple(r[k] for k in keys)
+        out[key] = Moments(n_k, n_k * d, m2 + n_k * np.outer(d, d), shift, names)
     return out
 
 

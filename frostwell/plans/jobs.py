@@ -269,10 +269,11 @@ def temperature_windows(spark: SparkSession, folder: str) -> DataFrame:
 def _model_rows(t: Tables, materialize: bool = False) -> DataFrame:
     rows = md.production_model_features(_features(t))
     if materialize:
-        # The fits read these rows several times; a reliable checkpoint (in the
-        # session's shared checkpoint folder) runs the feature windows once.
-        work_dir(t.spark)
-        rows = rows.checkpoint()
+        # The fits read these rows several times; a table written once in the
+        # session's shared folder runs the feature windows once.
+        path = fresh_path(t.spark, "model_rows")
+        rows.write.parquet(path)
+        rows = t.spark.read.parquet(path)
     return rows
 
 
