@@ -324,6 +324,15 @@ def _linked_hourly(t: Tables) -> DataFrame:
     return st.link_hourly_weather(_linked(t), _history(t))
 
 
+def _shared_linked_hourly(t: Tables) -> DataFrame:
+    """Hourly readings with their well's production, written once for analyses
+    that read them in several branches (column emptiness per well, complete
+    rows, moments); each branch then reads only its columns."""
+    path = fresh_path(t.spark, "linked_hourly")
+    _linked_hourly(t).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def site_weather_linked(spark: SparkSession, folder: str) -> DataFrame:
     """Loads all site weather in one pass and writes it partitioned by site."""
     path = fresh_path(spark, "site_weather")
@@ -351,12 +360,12 @@ def link_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well correlation of production and hourly weather over complete rows."""
-    return st.site_correlation(_linked_hourly(Tables(spark, folder)))
+    return st.site_correlation(_shared_linked_hourly(Tables(spark, folder)))
 
 
 def site_standardized_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well z-scores of the measures used for the site correlation."""
-    return st.site_standardized_measures(_linked_hourly(Tables(spark, folder)))
+    return st.site_standardized_measures(_shared_linked_hourly(Tables(spark, folder)))
 
 
 def year_over_year_test(spark: SparkSession, folder: str) -> DataFrame:
