@@ -116,3 +116,26 @@ def test_production_model_matches_numpy_on_tables(spark, data_dir):
     r2 = 1 - ((y[test] - pred) ** 2).sum() / ((y[test] - y[test].mean()) ** 2).sum()
     row = score.first()
     assert row.n_test == int(test.sum()) and row.r2 == pytest.approx(r2, rel=1e-8)
+
+
+def test_fit_merges_partials_across_tasks(spark):
+    # Values far from zero, spread over several tasks and a grouping key:
+    # per-task summaries must merge to the single-pass NumPy answer.
+    rng = np.random.default_rng(11)
+    n = 400
+    x = rng.normal(size=(n, 3)) + np.array([1e6, -5e5, 2e4])
+    y = 4.0 + x @ np.array([0.5, -1.5, 3.0]) + rng.normal(scale=0.1, size=n)
+    rows = [(i % 3, *map(float, x[i]), float(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "g int, a double, b double, c double, y double").repartition(7)
+    fit = models.fit_linear(df, ["a", "b", "c"], "y")
+    design = np.hstack([x, np.ones((n, 1))])
+    want = np.linalg.lstsq(design, y, rcond=None)[0]
+    assert np.allclose(fit.coefficients, want[:3], rtol=1e-6)
+    assert fit.intercept == pytest.approx(want[3], rel=1e-4, abs=1e-3)
+    per = models.collect_moments(df, ["a", "b", "c"], "y", keys=("g",))
+    assert sorted(k[0] for k in per) == [0, 1, 2]
+    total = per[(0,)].combine(per[(1,)]).combine(per[(2,)])
+    assert total.n == n
+    assert np.allclose(total.mean, np.append(x.mean(axis=0), y.mean()), rtol=1e-12)
+    centred = np.hstack([x, y[:, None]]) - np.append(x.mean(axis=0), y.mean())
+    assert np.allclose(total.s, centred.T @ centred, rtol=1e-8)
