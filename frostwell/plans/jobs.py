@@ -373,6 +373,15 @@ def year_over_year_test(spark: SparkSession, folder: str) -> DataFrame:
     return st.year_over_year_test(_linked_hourly(Tables(spark, folder)))
 
 
+def year_over_year_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text record of each site well's year-over-year gas test, appended to the test's report."""
+    tests_path = fresh_path(spark, "year_over_year_tests")
+    st.year_over_year_test(_linked_hourly(Tables(spark, folder))).write.parquet(tests_path)
+    records = st.year_over_year_report(spark.read.parquet(tests_path))
+    sinks.write_test_reports(records, fresh_path(spark, "reports"), "append")
+    return records
+
+
 def year_over_year_test_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The same test on daily production rows."""
     return st.year_over_year_test(_history(Tables(spark, folder)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import in_period
+from frostwell.functions.text import format_number
 from frostwell.operators.joins import link_hourly_weather as _link
 from frostwell.operators.stats import correlation_listwise, listwise_rows, standardize, welch_test
 from frostwell.sources.schemas import SITE_MEASURES
@@ -24,6 +25,8 @@ SITE_CORRELATION_MEASURES = [*SITE_PRODUCTION_MEASURES, *SITE_MEASURES]
 
 YOY_BASELINE = (dt.date(2016, 10, 1), dt.date(2016, 12, 31))
 YOY_TREATMENT = (dt.date(2017, 10, 1), dt.date(2017, 12, 31))
+# Report name of the year-over-year test's text records.
+YOY_TEST_NAME = "year_over_year_gas"
 
 
 def site_weather_linked(site_weather: DataFrame, site_wells: DataFrame,
@@ -105,3 +108,19 @@ def year_over_year_test(rows: DataFrame, baseline=YOY_BASELINE, treatment=YOY_TR
     b = in_period("date", *treatment)
     return welch_test(rows, ["api"], "gas", a, b, nulls="omit").select(
         "api", "n_baseline", "n_treatment", "t", "t_cal", "dof", "p_two_sided")
+
+
+def year_over_year_report(tests: DataFrame, test_name: str = YOY_TEST_NAME) -> DataFrame:
+    """One text record per well of the year-over-year test: api, t, two-sided p, hand-computed t.
+
+    Four lines and a blank line; null numbers print as ``nan``.  There is no
+    verdict line, as this test reports the statistics only.
+    """
+    record = F.concat(
+        F.lit("Results for API: "), F.coalesce(F.col("api"), F.lit("nan")), F.lit("\n"),
+        F.lit("Resulting t-value: "), format_number("t"), F.lit("\n"),
+        F.lit("and p-value: "), format_number("p_two_sided"), F.lit("\n"),
+        F.lit("and calculated t: "), format_number("t_cal"), F.lit("\n"),
+        F.lit("\n"),
+    )
+    return tests.select(F.lit(test_name).alias("test_name"), "api", record.alias("record"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import oracle
 
-from frostwell.plans import field, winterization
+from frostwell.plans import field, jobs, winterization
 from frostwell.sources import sinks
 from frostwell.sources.files import csv_scan, csv_scan_strings, site_file_scan
 from frostwell.sources.tables import Tables
@@ -119,3 +119,29 @@ def test_jdbc_scan_in_process_database(spark, scratch):
                      upper_bound=10, num_partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert sorted(back.where("gas > 4").collect()) == sorted(df.where("gas > 4").collect())
+
+
+def test_year_over_year_report_records(spark, scratch):
+    from frostwell.plans import sites
+
+    tests = spark.createDataFrame(
+        [("4900000001", 2.5, -2.5, 0.03), ("4900000002", None, 1.0, None)],
+        "api string, t double, t_cal double, p_two_sided double")
+    records = sites.year_over_year_report(tests)
+    got = {r.api: r.record for r in records.collect()}
+    assert got["4900000001"] == ("Results for API: 4900000001\nResulting t-value: 2.5\n"
+                                 "and p-value: 0.03\nand calculated t: -2.5\n\n")
+    assert got["4900000002"] == ("Results for API: 4900000002\nResulting t-value: nan\n"
+                                 "and p-value: nan\nand calculated t: 1.0\n\n")
+    assert {r.test_name for r in records.collect()} == {sites.YOY_TEST_NAME}
+    sinks.write_test_reports(records, scratch + "/reports", "append")
+    text = "".join(r.value for r in sinks.read_test_reports(spark, scratch + "/reports").collect())
+    assert text.count("Results for API: ") == 2
+
+
+def test_year_over_year_report_job_covers_every_tested_well(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    records = jobs.year_over_year_report_text(spark, folder)
+    tests = jobs.year_over_year_test(spark, folder)
+    assert records.count() == tests.count()
+    assert records.select("api").distinct().count() == tests.select("api").distinct().count()
