@@ -60,11 +60,29 @@ def production_star_join(well_daily: DataFrame, wells: DataFrame, facilities: Da
     ``apis`` (a frame with an ``api`` column) further restricts the wells, as
     a semi join on the stored well number.  Output columns: ``STAR_COLUMNS``.
     """
+    dims = _star_dims(wells, facilities, business_unit, apis)
+    fact = well_daily.join(dims.select("well_key"), "well_key", "left_semi")
+    return current_production(fact).join(dims, "well_key", "inner").select(*STAR_COLUMNS)
+
+
+def _star_dims(wells: DataFrame, facilities: DataFrame, business_unit: str,
+               apis: DataFrame | None) -> DataFrame:
     dims = unit_wells(wells, facilities, business_unit)
     if apis is not None:
         dims = dims.join(apis.select("api"), "api", "left_semi")
-    fact = well_daily.join(dims.select("well_key"), "well_key", "left_semi")
-    return current_production(fact).join(dims, "well_key", "inner").select(*STAR_COLUMNS)
+    return dims
+
+
+def star_wells(well_daily: DataFrame, wells: DataFrame, facilities: DataFrame,
+               business_unit: str = "Upland", apis: DataFrame | None = None) -> DataFrame:
+    """``well_id`` of every well that :func:`production_star_join` returns rows for.
+
+    Reads only the fact's key column: its distinct well keys are a partial
+    aggregate, so each task sends at most one row per well to the shuffle.
+    """
+    dims = _star_dims(wells, facilities, business_unit, apis)
+    keys = well_daily.select("well_key").distinct()
+    return keys.join(dims.select("well_key", "well_id"), "well_key", "inner").select("well_id").distinct()
 
 
 def roster_semi_join(df: DataFrame, roster: DataFrame, key: str = "api") -> DataFrame:

@@ -35,6 +35,10 @@ def _panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
                                   _station_daily(t), p)
 
 
+def _panel_wells(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
+    return wz.winterized_wells(t.well_daily, t.well_header, t.facility, t.well_roster, p)
+
+
 def _shared_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
     """The panel, materialized once for analyses that read it in several branches.
 
@@ -99,7 +103,7 @@ def cold_cohort_moments(spark: SparkSession, folder: str) -> DataFrame:
 def cold_day_test(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well Welch test of freezing-day gas, before winterization against after."""
     t = Tables(spark, folder)
-    return wz.cold_day_test(_panel(t), t.well_header)
+    return wz.cold_day_test(_panel(t), t.well_header, panel_wells=_panel_wells(t))
 
 
 def cold_spell_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +114,7 @@ def cold_spell_flags(spark: SparkSession, folder: str) -> DataFrame:
 def cold_spell_test(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well Welch test of gas on days ending a three-day freezing spell."""
     t = Tables(spark, folder)
-    return wz.cold_spell_test(_panel(t), t.well_header)
+    return wz.cold_spell_test(_panel(t), t.well_header, panel_wells=_panel_wells(t))
 
 
 def well_monthly_gas(spark: SparkSession, folder: str) -> DataFrame:

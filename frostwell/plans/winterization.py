@@ -21,7 +21,7 @@ from frostwell.operators.aggregates import change_range, distinct_wells, facilit
 from frostwell.operators.cleaning import (
     daily_summary_rows, drop_columns, key_filter, normalize_headers, producing_days, roster_as_of,
 )
-from frostwell.operators.joins import attach_daily_weather, production_star_join
+from frostwell.operators.joins import attach_daily_weather, production_star_join, star_wells
 from frostwell.operators.ordering import flag_minimum, rank_changes
 from frostwell.operators.sets import union_results
 from frostwell.operators.stats import fit_decline_curve, significance_verdict, welch_test
@@ -114,6 +114,13 @@ def winterized_production(well_daily: DataFrame, wells: DataFrame, facilities: D
                                 apis=roster_as_of(roster, p.cutoff))
 
 
+def winterized_wells(well_daily: DataFrame, wells: DataFrame, facilities: DataFrame,
+                     roster: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
+    """``well_id`` of every well in the winterized production, from the fact's key column."""
+    return star_wells(well_daily, wells, facilities, p.business_unit,
+                      apis=roster_as_of(roster, p.cutoff))
+
+
 def winterization_panel(well_daily: DataFrame, wells: DataFrame, facilities: DataFrame,
                         roster: DataFrame, station_daily: DataFrame,
                         p: StudyPeriods = DEFAULT) -> DataFrame:
@@ -157,10 +164,34 @@ def _finish_test(tests: DataFrame, wells: DataFrame) -> DataFrame:
     return significance_verdict(tests.join(names, "well_id", "left")).select(*TEST_OUTPUT)
 
 
-def cold_day_test(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
-    """Per well, Welch test of freezing-day gas before winterization against after the cutoff."""
+def _through(panel: DataFrame, last, panel_wells: DataFrame | None) -> DataFrame:
+    """The panel up to ``last`` when the panel's well list is given, else the whole panel.
+
+    The bound is a filter on a grouping key of the production de-duplication,
+    so it reaches the fact scan; later rows belong to no period of the test.
+    """
+    return panel if panel_wells is None else panel.where(F.col("date") <= as_date(last))
+
+
+def _every_well(tests: DataFrame, panel_wells: DataFrame | None) -> DataFrame:
+    """Gives wells with no row in any period their row back: zero counts, null statistics."""
+    if panel_wells is None:
+        return tests
+    return (panel_wells.join(tests, "well_id", "left")
+            .fillna(0, subset=["n_baseline", "n_treatment"]))
+
+
+def cold_day_test(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT,
+                  panel_wells: DataFrame | None = None) -> DataFrame:
+    """Per well, Welch test of freezing-day gas before winterization against after the cutoff.
+
+    With ``panel_wells`` (the panel's ``well_id`` list, e.g. from
+    :func:`winterized_wells`) only rows up to the treatment end are read.
+    """
     a, b = _cohort_conditions(p)
-    return _finish_test(welch_test(panel, ["well_id"], "gas", a, b, p.nulls), wells)
+    rows = _through(panel, max(p.baseline_end, p.treatment_end), panel_wells)
+    tests = _every_well(welch_test(rows, ["well_id"], "gas", a, b, p.nulls), panel_wells)
+    return _finish_test(tests, wells)
 
 
 def cold_spell_flags(panel: DataFrame, p: StudyPeriods = DEFAULT, sizes=(3, 5)) -> DataFrame:
@@ -175,18 +206,22 @@ def cold_spell_flags(panel: DataFrame, p: StudyPeriods = DEFAULT, sizes=(3, 5))
                           *[f"max_{n}_day" for n in sizes])
 
 
-def cold_spell_test(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
+def cold_spell_test(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT,
+                    panel_wells: DataFrame | None = None) -> DataFrame:
     """Per well, Welch test of gas on days ending a freezing spell, one winter against the next.
 
-    The rolling maxima are taken over the whole panel before the date filter,
-    so a spell can start before its period.
+    The rolling maxima are taken over the panel before the period filter, so
+    a spell can start before its period.  They look only backwards, so with
+    ``panel_wells`` the rows after the last period are cut first.
     """
     col = f"max_{p.spell_days}_day"
-    flags = cold_spell_flags(panel, p, sizes=(p.spell_days,))
+    last = max(p.spell_baseline[1], p.spell_treatment[1])
+    flags = cold_spell_flags(_through(panel, last, panel_wells), p, sizes=(p.spell_days,))
     spell = F.col(col) <= F.lit(p.threshold)
     a = spell & in_period("date", *p.spell_baseline)
     b = spell & in_period("date", *p.spell_treatment)
-    return _finish_test(welch_test(flags, ["well_id"], "gas", a, b, p.nulls), wells)
+    tests = _every_well(welch_test(flags, ["well_id"], "gas", a, b, p.nulls), panel_wells)
+    return _finish_test(tests, wells)
 
 
 def well_monthly_gas(panel: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:

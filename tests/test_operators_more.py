@@ -148,3 +148,33 @@ def test_fit_line_per_key(spark):
     assert out["b"] == (None, None, None)
     whole = stats.fit_line(df, "x", "y").first()
     assert whole.slope == pytest.approx(2.0)
+
+
+def test_period_cut_keeps_wells_outside_the_periods(spark):
+    import oracle
+    from frostwell.plans import winterization as wz
+
+    d = dt.date
+    rows = [
+        (1, 10, d(2016, 12, 5), 100.0, 20.0), (1, 10, d(2016, 12, 6), 104.0, 25.0),
+        (1, 10, d(2016, 12, 7), 98.0, 22.0), (1, 10, d(2017, 1, 9), 101.0, 30.0),
+        (1, 10, d(2017, 12, 5), 90.0, 10.0), (1, 10, d(2017, 12, 6), 85.0, 12.0),
+        (1, 10, d(2017, 12, 7), 88.0, 15.0), (1, 10, d(2018, 2, 10), 80.0, 12.0),
+        (1, 10, d(2018, 2, 11), 82.0, 14.0), (1, 10, d(2018, 7, 1), 70.0, 80.0),
+        # Only after every period: still one row, with zero counts.
+        (2, 20, d(2018, 6, 1), 50.0, 20.0),
+        # Inside the periods but never freezing.
+        (3, 30, d(2017, 1, 5), 40.0, 45.0),
+    ]
+    panel = spark.createDataFrame(
+        rows, "well_id long, well_key long, date date, gas double, maximumdrybulbtemp double")
+    wells = spark.createDataFrame([(10, 1, "A 1", "0001"), (20, 2, "B 2", "0002"), (30, 3, "C 3", "0003")],
+                                  "well_key long, well_id long, well_name string, api string")
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "well_id long")
+    for fn in (wz.cold_day_test, wz.cold_spell_test):
+        whole = oracle.canonical([tuple(r) for r in fn(panel, wells).collect()])
+        cut = oracle.canonical([tuple(r) for r in fn(panel, wells, panel_wells=ids).collect()])
+        assert whole == cut and len(cut) == 3, fn.__name__
+    got = {r.well_id: r for r in wz.cold_day_test(panel, wells, panel_wells=ids).collect()}
+    assert (got[2].n_baseline, got[2].n_treatment, got[2].t, got[2].significant) == (0, 0, None, "no")
+    assert got[1].n_baseline == 4 and got[1].n_treatment == 2
