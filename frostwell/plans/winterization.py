@@ -331,10 +331,20 @@ def well_impact(panel: DataFrame, p: StudyPeriods = DEFAULT, treatment_end=None)
     return rank_changes(out, "difference", ["well_id"], "position")
 
 
-def study_tests(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
-    """Both tests' full rows (with ``t_cal``), labelled with their report names."""
-    day = cold_day_test(panel, wells, p).withColumn("test_name", F.lit(COLD_DAY_TEST_NAME))
-    spell = cold_spell_test(panel, wells, p).withColumn("test_name", F.lit(COLD_SPELL_TEST_NAME))
+def study_last_day(p: StudyPeriods = DEFAULT) -> dt.date:
+    """The last day any period of the two tests reads."""
+    return max(p.baseline_end, p.treatment_end, *p.spell_baseline, *p.spell_treatment)
+
+
+def study_tests(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT,
+                panel_wells: DataFrame | None = None) -> DataFrame:
+    """Both tests' full rows (with ``t_cal``), labelled with their report names.
+
+    ``panel_wells`` lets each test cut the panel at its last period day.
+    """
+    day = cold_day_test(panel, wells, p, panel_wells).withColumn("test_name", F.lit(COLD_DAY_TEST_NAME))
+    spell = cold_spell_test(panel, wells, p, panel_wells).withColumn(
+        "test_name", F.lit(COLD_SPELL_TEST_NAME))
     return union_results(day, spell)
 
 
