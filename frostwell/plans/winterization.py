@@ -146,9 +146,14 @@ def label_cohorts(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
 
 
 def cold_day_cohorts(panel: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
-    """Freezing-day rows of each well labelled ``baseline`` or ``treatment``."""
+    """Freezing-day rows of each well labelled ``baseline`` or ``treatment``.
+
+    Only rows inside a period are kept, so the panel is cut at the last
+    period day first, a bound that reaches the production scan.
+    """
     a, b = _cohort_conditions(p)
-    return label_cohorts(panel, {"baseline": a, "treatment": b}).select(
+    rows = panel.where(F.col("date") <= as_date(max(p.baseline_end, p.treatment_end)))
+    return label_cohorts(rows, {"baseline": a, "treatment": b}).select(
         "well_key", "well_id", "date", "cohort", "gas", p.temp_col)
 
 
