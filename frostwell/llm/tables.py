@@ -1,0 +1,15 @@
+"""Written intermediate tables of the corpus operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from frostwell.session import fresh_path
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the shared work folder and read back, so that later steps and lost executors need not compute them again."""
+    spark = frame.sparkSession
+    path = fresh_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
