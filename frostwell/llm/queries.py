@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.llm import host_quality, mixture, toxicity
+from frostwell.llm import host_quality, mixture, token_shards, toxicity
 from frostwell.llm.samples import held_out
 
 
@@ -33,3 +35,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(docs, model)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"), "sentence")
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into compressed shards and read every document back from them."""
+    path = token_shards.write_shards(_table(spark, folder, "documents"), tokenizer_file())
+    return token_shards.read_index(spark, path)

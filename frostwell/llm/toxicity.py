@@ -21,7 +21,7 @@ from frostwell.llm import text_arrays as ta
 from frostwell.llm.samples import labelled_sample
 
 BUCKETS = 1 << 18
-STEMS = (4, 5, 6, 7, 8, 10)
+STEMS = (4, 5, 6, 8)
 #: The model is fitted on at most this many labelled documents of each label.
 SAMPLE_PER_LABEL = 2000
 THRESHOLD = 0.3
@@ -57,9 +57,13 @@ def _log_safe(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, logits)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 60, rate: float = 0.3, shrink: float = 2e-4) -> SentenceModel:
+def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 60, rate: float = 2.0, start: float = 1e-3, penalty: float = 4e-4) -> SentenceModel:
     """Weights by AdaGrad on the noisy-or likelihood of the document labels.
 
+    ``start`` damps buckets that few documents use, which would otherwise learn those documents
+    by heart. Words can only speak for toxicity (weights stay at zero or above), and
+    ``penalty`` keeps those at zero that explain too little.
+
     Without examples of both labels the model scores every document at the rate of the labels seen.
     """
     weights, bias = np.zeros(BUCKETS + 1), -6.0
@@ -81,15 +85,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, rounds: int = 60
     bucket, sentence = buckets[at, column], sentence[at]
     del buckets, at, column
     total, positive = weight.sum(), toxic == 1
-    squares, bias_squares = np.full(BUCKETS + 1, 1e-8), 1e-8
+    squares, bias_squares = np.full(BUCKETS + 1, start), start
     for _ in range(rounds):
         logits = bias + np.bincount(sentence, weights[bucket], minlength=seen)
         harmless = np.exp(-np.bincount(row, _log_safe(logits), minlength=len(toxic)))
         pull = np.where(positive, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) * weight / total
-        slope = pull[row] / (1 + np.exp(-logits))
-        change = np.bincount(bucket, slope[sentence], minlength=BUCKETS + 1) + shrink * weights / 100
+        slope = pull[row] / (1 + np.exp(-np.clip(logits, -40, 40)))
+        change = np.bincount(bucket, slope[sentence], minlength=BUCKETS + 1)
         squares += change**2
-        weights -= rate * change / np.sqrt(squares)
+        weights = np.maximum(weights - rate * (change + penalty) / np.sqrt(squares), 0.0)
         bias_squares += slope.sum() ** 2
         bias -= rate * slope.sum() / np.sqrt(bias_squares)
     weights[BUCKETS] = 0.0
