@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.llm import host_quality, mixture, token_shards, toxicity
+from frostwell.llm import host_quality, mixture, page_text, secrets, token_shards, toxicity
 from frostwell.llm.samples import held_out
 
 
@@ -46,3 +46,20 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into compressed shards and read every document back from them."""
     path = token_shards.write_shards(_table(spark, folder, "documents"), tokenizer_file())
     return token_shards.read_index(spark, path)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of the secrets in every document; the checksum covers the spans of the fixed patterns."""
+    found = secrets.scan_documents(_table(spark, folder, "documents"))
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    counts = [f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long) as n_{kind}" for kind in ("assign", "access", "hex")]
+    fixed = joined("filter(secrets, s -> s.kind <> 'literal')")
+    return found.selectExpr("doc_id", *counts, f"sha2({fixed}, 256) as base_sha256", f"{joined('secrets')} as spans")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_pages(_table(spark, folder, "pages"))
