@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.llm import host_quality, mixture, page_text, secrets, token_shards, toxicity
+from frostwell.llm import decontamination, host_quality, mixture, near_duplicates, page_text, secrets, token_shards, toxicity
 from frostwell.llm.samples import held_out
 
 
@@ -63,3 +63,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return page_text.extract_pages(_table(spark, folder, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.group_documents(_table(spark, folder, "documents"), width=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that cover benchmark items, with the items."""
+    return decontamination.contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -16,6 +16,8 @@ BLOCK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII bytes that are neither letters nor digits; words between them carry no punctuation.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -53,6 +55,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def mix_once(values: np.ndarray) -> np.ndarray:
+    """A cheaper spread for values that are hashes already; the high bits are the good ones."""
+    return (values ^ (values >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < size:

@@ -26,8 +26,6 @@ STEMS = (4, 5, 6, 8)
 SAMPLE_PER_LABEL = 2000
 THRESHOLD = 0.3
 
-#: ASCII bytes that are neither letters nor digits separate words here; other bytes belong to letters.
-GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -39,7 +37,7 @@ class SentenceModel:
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets (words by features, unused ones at the extra last bucket), the words' sentences, and where sentences start."""
-    starts, ends, _ = ta.words(data, offsets, GAPS)
+    starts, ends, _ = ta.words(data, offsets, ta.SIGNS)
     sums = ta.prefix_sums(ta.LOWER[data])
     spans = [ta.span_hashes(sums, starts, ends) % np.uint64(BUCKETS)]
     for length in STEMS:
