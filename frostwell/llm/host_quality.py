@@ -152,5 +152,7 @@ def keep_good(docs: DataFrame, host: str = "source", text: str = "text", max_rat
     """The rows of ``docs``, unchanged, that ``judge_documents`` keeps."""
     measured = text_measures(docs.select(host, text), text).select(host, *MEASURES)
     bad = host_verdicts(measured, host, max_rate).where(~F.col("host_kept")).select(F.col("host").alias("_host"))
-    kept = text_measures(docs.select("*", F.struct(*docs.columns).alias("_row")), text).where(~base_failure()).select("_row.*")
+    judged = text_measures(docs.select(text, F.struct(*docs.columns).alias("_row")), text)
+    # A filter would be pushed below the measures and compute them anew inside its lambdas; a generator is not.
+    kept = judged.select(F.inline(F.when(~base_failure(), F.array("_row"))))
     return kept.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left_anti")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.llm import decontamination, host_quality, mixture, near_duplicates, page_text, secrets, token_shards, toxicity
+from frostwell.llm import decontamination, host_quality, mixture, near_duplicates, page_text, repeated_text, secrets, token_shards, toxicity
 from frostwell.llm.samples import held_out
 
 
@@ -73,3 +73,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that cover benchmark items, with the items."""
     return decontamination.contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand more than once in the corpus."""
+    left = repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,7 +29,8 @@ _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.u
 
 def text_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and its row offsets (one more than rows); a null text is empty."""
-    column = column.fill_null("").cast(pa.large_string())
+    if not pa.types.is_large_binary(column.type):
+        column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
