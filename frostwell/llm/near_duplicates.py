@@ -177,22 +177,26 @@ def _confirm_clusters(width: int, percent: int) -> Callable[[Iterator[pa.RecordB
     return confirm
 
 
-def _candidate_links(documents: DataFrame) -> DataFrame:
-    """Links between documents whose signatures agree enough, at least one chain for each group of them."""
-    signatures = documents.select("doc_id", "signature")
-    found = None
-    lists = documents.select("doc_id", "posts", F.explode(F.slice("posts", 1, PREFIX)).alias("list"))
+def _candidate_links(lists: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between documents whose signatures agree enough, at least one chain for each group of them.
+
+    ``lists`` has a row (``doc_id``, ``list``) for each posting of the prefix. Only postings
+    that meet another one are joined to their signatures.
+    """
+    signed, found = signed.where("n_shingles > 0"), None
+    signatures = signed.select("doc_id", "signature").dropDuplicates(["doc_id"])
     for level in range(1, LEVELS + 1):
         counts = lists.groupBy("list").agg(F.count("*").alias("rows_in_group")).where("rows_in_group > 1")
         lists = written(lists.join(counts, "list"), "posting-lists")
         is_long = F.col("rows_in_group") > (LONG_LIST if level < LEVELS else 1 << 62)
-        short = _in_blocks(lists.where(~is_long).drop("posts").join(signatures, "doc_id").select("list", "doc_id", "signature", "rows_in_group"), "list", LONG_LIST)
+        short = _in_blocks(lists.where(~is_long).join(signatures, "doc_id").select("list", "doc_id", "signature", "rows_in_group"), "list", LONG_LIST)
         links = short.select("list", "part", "doc_id", "signature").mapInArrow(_chain_lists, "a long, b long")
         found = links if found is None else found.union(links)
         if level == LEVELS or lists.where(is_long).isEmpty():
             return found
-        split = F.transform(F.slice("posts", PREFIX * level + 1, PREFIX), lambda value: F.xxhash64("list", value))
-        lists = lists.where(is_long).select("doc_id", "posts", F.explode(split).alias("list"))
+        posts = signed.select("doc_id", F.slice("posts", PREFIX * level + 1, PREFIX).alias("posts")).dropDuplicates(["doc_id"])
+        split = F.explode(F.transform("posts", lambda value: F.xxhash64("list", value)))
+        lists = lists.where(is_long).join(posts, "doc_id").select("doc_id", split.alias("list"))
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,10 +212,11 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, posts array<bigint>, signature binary"
     )
     signed = written(signed, "signatures")
-    sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     same = ["set_a", "set_b"]
-    documents = signed.where("n_shingles > 0").join(sets, same).where("doc_id = first_id").dropDuplicates([*same])
-    clusters = written(connected_components(_candidate_links(documents)), "clusters")
+    sets = written(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "sets")
+    posts = signed.where("n_shingles > 0").select("doc_id", *same, F.slice("posts", 1, PREFIX).alias("posts"))
+    lists = posts.join(sets, same).where("doc_id = first_id").select("doc_id", F.explode("posts").alias("list"))
+    clusters = written(connected_components(_candidate_links(lists, signed)), "clusters")
     sizes = clusters.groupBy("root").agg(F.count("*").alias("rows_in_group"))
     members = clusters.join(sizes, "root").join(texts, F.col("node") == F.col("doc_id"))
     members = _in_blocks(members.select("root", "doc_id", "text", "rows_in_group"), "root", CLUSTER_ROWS)
