@@ -149,10 +149,13 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
 
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``judge_documents`` keeps."""
-    measured = text_measures(docs.select(host, text), text).select(host, *MEASURES)
-    bad = host_verdicts(measured, host, max_rate).where(~F.col("host_kept")).select(F.col("host").alias("_host"))
-    judged = text_measures(docs.select(text, F.struct(*docs.columns).alias("_row")), text)
-    # A filter would be pushed below the measures and compute them anew inside its lambdas; a generator is not.
-    kept = judged.select(F.inline(F.when(~base_failure(), F.array("_row"))))
-    return kept.join(bad, F.col(host).eqNullSafe(F.col("_host")), "left_anti")
+    """The rows of ``docs``, unchanged, that ``judge_documents`` keeps.
+
+    Rows are told apart by a hash of host and text, so the texts are measured once.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(host, text))
+    measured = written(text_measures(keyed.select(host, text, "_key"), text).select(host, "_key", *MEASURES), "text-measures")
+    hosts = host_verdicts(measured, host, max_rate).where(~F.col("host_kept")).select(F.col("host").alias("_host"))
+    failed = measured.where(base_failure()).select("_key").distinct()
+    kept = keyed.join(failed, "_key", "left_anti").select(*docs.columns)
+    return kept.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left_anti")
