@@ -30,6 +30,13 @@ def decimal_or_null(c: str | Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def decimal_strict(c: str | Column) -> Column:
+    """Trimmed text as a double; text that is not a plain decimal number fails the job, null stays null."""
+    t = F.trim(col_of(c))
+    unreadable = F.raise_error(F.concat(F.lit("not a number: "), t)).cast("double")
+    return F.when(t.isNull() | t.rlike(PLAIN_DECIMAL), t.cast("double")).otherwise(unreadable)
+
+
 def null_if_equals(c: str | Column, sentinel: str) -> Column:
     """The whole trimmed value equal to ``sentinel`` becomes null."""
     t = F.trim(col_of(c))

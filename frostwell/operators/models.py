@@ -217,7 +217,7 @@ def assemble_features(df: DataFrame, features: Sequence[str], label: str,
 
 
 def forest_model(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
-                 seed: int = 21, num_trees: int = 10, max_depth: int = 12):
+                 seed: int = 21, num_trees: int = 10, max_depth: int = 30):
     """Random-forest regression with every feature considered at each split.
 
     Returns ``(model, r2)`` with R² scored on the held-out rows.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import as_date, parse_month_day_year_strict
-from frostwell.functions.text import null_if_equals, replace_whole
+from frostwell.functions.text import decimal_strict, null_if_equals, replace_whole
 from frostwell.operators.cleaning import season_filter
 from frostwell.operators.joins import join_daily_series
 from frostwell.operators.stats import (
@@ -47,7 +47,7 @@ def daily_weather_typed(weather: DataFrame) -> DataFrame:
     Every other text is read strictly, so an unreadable value fails the job.
     """
     mean_t = null_if_equals("mean_temperature", "-").cast("int")
-    precip = replace_whole("precipitationin", "T", "0").cast("double")
+    precip = decimal_strict(replace_whole("precipitationin", "T", "0"))
     cols = [F.col(c) for c in weather.columns]
     return weather.select(*[
         mean_t.alias(c) if c == "mean_temperature" else precip.alias(c) if c == "precipitationin"

@@ -39,7 +39,7 @@ def _panel_wells(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
     return wz.winterized_wells(t.well_daily, t.well_header, t.facility, t.well_roster, p)
 
 
-def _shared_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT, through=None) -> DataFrame:
+def _shared_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
     """The panel, materialized once for analyses that read it in several branches.
 
     Decay, cohort means and the two tests each start from the panel; without a
@@ -47,12 +47,8 @@ def _shared_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT, through=None) -> D
     and dimension joins.  Writing it once as a table in the session's shared
     folder runs them once, survives the loss of an executor, and lets each
     branch read only its columns with its filters pushed into the scan.
-    ``through`` keeps only days up to that date, a bound that reaches the
-    fact scan.
     """
     panel = _panel(t, p)
-    if through is not None:
-        panel = panel.where(F.col("date") <= F.lit(through))
     path = fresh_path(t.spark, "winterization_panel")
     panel.write.parquet(path)
     return t.spark.read.parquet(path)
@@ -177,8 +173,7 @@ def well_impact(spark: SparkSession, folder: str) -> DataFrame:
 def _study_table(spark: SparkSession, folder: str) -> DataFrame:
     """Both tests for every panel well, written once so reports reuse the result."""
     t = Tables(spark, folder)
-    panel = _shared_panel(t, through=wz.study_last_day())
-    tests = wz.study_tests(panel, t.well_header, panel_wells=_panel_wells(t))
+    tests = wz.study_tests(_shared_panel(t), t.well_header)
     path = fresh_path(spark, "winterization_tests")
     tests.write.parquet(path)
     return spark.read.parquet(path)
@@ -192,10 +187,14 @@ def winterization_study(spark: SparkSession, folder: str) -> DataFrame:
     return tests.select(*wz.STUDY_OUTPUT)
 
 
-def test_report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-well text records of both tests, written one folder per test name."""
+def test_report_text(spark: SparkSession, folder: str, reports: str | None = None, mode: str = "append") -> DataFrame:
+    """Per-well text records of both tests, written one folder per test name.
+
+    ``reports`` is the report folder, a new one if not given; ``mode`` appends to
+    each test's report there or resets it.
+    """
     records = wz.test_report_records(_study_table(spark, folder))
-    sinks.write_test_reports(records, fresh_path(spark, "reports"), "append")
+    sinks.write_test_reports(records, reports or fresh_path(spark, "reports"), mode)
     return records
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.functions.text import replace_whole
+from frostwell.functions.text import decimal_strict, replace_whole
 from frostwell.operators.models import (
     LinearFit, collect_moments, forest_model, holdout_split, kfold_linear_scores, r2_score,
     solve_least_squares,
@@ -26,7 +26,7 @@ def production_model_features(features: DataFrame) -> DataFrame:
     cols = []
     for c in [LABEL, *PREDICTORS]:
         if c == "precipitationin":
-            cols.append(replace_whole(c, "T", "0").cast("double").alias(c))
+            cols.append(decimal_strict(replace_whole(c, "T", "0")).alias(c))
         else:
             cols.append(F.col(c).cast("double").alias(c))
     return features.select("date", *cols).na.drop(subset=[LABEL, *PREDICTORS])
@@ -71,7 +71,7 @@ def production_model_linear(spark: SparkSession, model_rows: DataFrame,
 
 def production_model_forest(spark: SparkSession, model_rows: DataFrame,
                             split: DataFrame | None = None, seed: int = 21,
-                            num_trees: int = 10, max_depth: int = 12) -> DataFrame:
+                            num_trees: int = 10, max_depth: int = 30) -> DataFrame:
     """Random forest of production on the 16 predictors, scored on held-out rows.
 
     One row: ``model, n_train, n_test, num_trees, max_depth, r2``.

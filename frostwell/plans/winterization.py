@@ -19,7 +19,7 @@ from frostwell.functions.dates import as_date, in_period
 from frostwell.functions.text import decimal_or_null, format_number, strip_trailing
 from frostwell.operators.aggregates import change_range, distinct_wells, facility_rollup, monthly_mean
 from frostwell.operators.cleaning import (
-    daily_summary_rows, drop_columns, key_filter, normalize_headers, producing_days, roster_as_of,
+    daily_summary_rows, key_filter, normalize_headers, producing_days, roster_as_of,
 )
 from frostwell.operators.joins import attach_daily_weather, production_star_join, star_wells
 from frostwell.operators.ordering import flag_minimum, rank_changes
@@ -27,11 +27,6 @@ from frostwell.operators.sets import union_results
 from frostwell.operators.stats import fit_decline_curve, significance_verdict, welch_test
 from frostwell.operators.windows import relative_decay, rolling_max
 
-# Station export columns that are identity, location, text or hourly/monthly data.
-STATION_DROPPED = [
-    "station", "station_name", "elevation", "latitude", "longitude", "reporttpye",
-    "dailysunrise", "dailysunset", "dailyweather", "dailyaveragesealevelpressure",
-]
 # Daily summary measures, named without the ``daily`` prefix, in output order.
 STATION_DAILY_MEASURES = [
     "maximumdrybulbtemp", "minimumdrybulbtemp", "averagedrybulbtemp", "deptfromnormalaveragetemp",
@@ -90,7 +85,6 @@ def clean_station_daily(raw: DataFrame, flagged=STATION_FLAGGED, trace_value: st
     """
     df = normalize_headers(raw)
     df = daily_summary_rows(df, "hourlydrybulbtempf", "dailyaveragedrybulbtemp")
-    df = drop_columns(df, STATION_DROPPED, containing=("monthly", "hourly"))
     df = df.toDF(*[c.replace("daily", "") for c in df.columns])
     typed = {}
     for c in STATION_DAILY_MEASURES:
@@ -336,19 +330,10 @@ def well_impact(panel: DataFrame, p: StudyPeriods = DEFAULT, treatment_end=None)
     return rank_changes(out, "difference", ["well_id"], "position")
 
 
-def study_last_day(p: StudyPeriods = DEFAULT) -> dt.date:
-    """The last day any period of the two tests reads."""
-    return max(p.baseline_end, p.treatment_end, *p.spell_baseline, *p.spell_treatment)
-
-
-def study_tests(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT,
-                panel_wells: DataFrame | None = None) -> DataFrame:
-    """Both tests' full rows (with ``t_cal``), labelled with their report names.
-
-    ``panel_wells`` lets each test cut the panel at its last period day.
-    """
-    day = cold_day_test(panel, wells, p, panel_wells).withColumn("test_name", F.lit(COLD_DAY_TEST_NAME))
-    spell = cold_spell_test(panel, wells, p, panel_wells).withColumn(
+def study_tests(panel: DataFrame, wells: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
+    """Both tests' full rows (with ``t_cal``), labelled with their report names."""
+    day = cold_day_test(panel, wells, p).withColumn("test_name", F.lit(COLD_DAY_TEST_NAME))
+    spell = cold_spell_test(panel, wells, p).withColumn(
         "test_name", F.lit(COLD_SPELL_TEST_NAME))
     return union_results(day, spell)
 

@@ -24,8 +24,9 @@ def write_daily_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_feature_table(df: DataFrame, path: str) -> None:
-    """The feature table as a headered CSV folder, without an index column."""
-    df.write.option("header", True).csv(path)
+    """The feature table as a headered CSV folder, without an index column; blanks around text stay."""
+    (df.write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +82,9 @@ def write_test_reports(records: DataFrame, root: str, mode: str = "append") -> N
         else:
             k = latest.get(name, -1) + 1
         gen = F.when(F.col("test_name") == name, F.lit(k)).otherwise(gen)
-    (records.select("test_name", gen.alias("generation"), "record")
+    # The text writer ends every record with a line feed of its own.
+    record = F.regexp_replace("record", r"\n\z", "").alias("record")
+    (records.select("test_name", gen.alias("generation"), record)
      .write.mode("append").partitionBy("test_name", "generation").text(root))
 
 

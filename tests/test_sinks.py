@@ -97,15 +97,15 @@ def test_site_file_scan_reads_all_sites(spark, scratch):
     folder = os.path.join(scratch, "vendor")
     os.makedirs(folder)
     header = ",".join(f'"{h}"' if "," in h else h for h in VENDOR_HEADERS)
-    for site, temp in (("41.482,-107.744", 10), ("41.862,-107.959", 20)):
-        with open(os.path.join(folder, f"{site}_HistoricalData.csv"), "w") as fh:
+    for site, temp in (("12.125,-34.250", 10), ("12.375,-34.500", 20)):
+        with open(os.path.join(folder, f"{site}_readings.csv"), "w") as fh:
             fh.write(header + "\n")
             fh.write("2017-01-01 01:00:00," + ",".join([str(temp)] + ["1"] * 17) + "\n")
-    sites = spark.createDataFrame([("41.482,-107.744", "4900000001")], "site string, api string")
+    sites = spark.createDataFrame([("12.125,-34.250", "4900000001")], "site string, api string")
     df = site_file_scan(spark, os.path.join(folder, "*.csv"), sites)
     got = {r.site: (r.api, r.temp_f, r.observed_at) for r in df.collect()}
-    assert got["41.482,-107.744"] == ("4900000001", 10.0, dt.datetime(2017, 1, 1, 1))
-    assert got["41.862,-107.959"][0] is None
+    assert got["12.125,-34.250"] == ("4900000001", 10.0, dt.datetime(2017, 1, 1, 1))
+    assert got["12.375,-34.500"][0] is None
 
 
 def test_jdbc_scan_in_process_database(spark, scratch):
@@ -145,3 +145,17 @@ def test_year_over_year_report_job_covers_every_tested_well(spark, data_dir):
     tests = jobs.year_over_year_test(spark, folder)
     assert records.count() == tests.count()
     assert records.select("api").distinct().count() == tests.select("api").distinct().count()
+
+
+def test_written_report_has_one_blank_line_after_each_record(spark, scratch):
+    # Invented records, each ending with its blank line.
+    records = spark.createDataFrame([("cold", "first\nline\n\n"), ("cold", "second\n\n")], "test_name string, record string")
+    sinks.write_test_reports(records.coalesce(1), os.path.join(scratch, "reports"))
+    text = [r.value for r in sinks.read_test_reports(spark, os.path.join(scratch, "reports")).collect()]
+    assert "".join(text) == "first\nline\n\nsecond\n\n"
+
+
+def test_feature_table_keeps_blanks_around_text(spark, scratch):
+    path = os.path.join(scratch, "features")
+    sinks.write_feature_table(spark.createDataFrame([(" T ",)], "precipitationin string"), path)
+    assert spark.read.option("header", True).csv(path).first()[0] == " T "
