@@ -151,8 +151,8 @@ def test_written_report_has_one_blank_line_after_each_record(spark, scratch):
     # Invented records, each ending with its blank line.
     records = spark.createDataFrame([("cold", "first\nline\n\n"), ("cold", "second\n\n")], "test_name string, record string")
     sinks.write_test_reports(records.coalesce(1), os.path.join(scratch, "reports"))
-    text = [r.value for r in sinks.read_test_reports(spark, os.path.join(scratch, "reports")).collect()]
-    assert "".join(text) == "first\nline\n\nsecond\n\n"
+    lines = [r.value for r in spark.read.text(os.path.join(scratch, "reports")).collect()]
+    assert lines == ["first", "line", "", "second", ""]
 
 
 def test_feature_table_keeps_blanks_around_text(spark, scratch):
