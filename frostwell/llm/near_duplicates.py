@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.llm import text_arrays as ta
@@ -35,6 +35,8 @@ PREFIX = 10
 LEVELS = 3
 LONG_LIST = 4000
 CLUSTER_ROWS = 4000
+#: Size of the bitmap that keeps texts outside all clusters from being shuffled; 2 MB in at most 262,144 rows.
+MEMBER_BITS = 1 << 24
 
 _FACTORS = np.random.Generator(np.random.PCG64(64)).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -199,6 +201,23 @@ def _candidate_links(lists: DataFrame, signed: DataFrame) -> DataFrame:
         lists = lists.where(is_long).join(posts, "doc_id").select("doc_id", split.alias("list"))
 
 
+def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` may be one of ``ids.node``, by a bitmap of hashed ids.
+
+    The bitmap has ``MEMBER_BITS`` bits whatever the number of ids, so it can be sent to every
+    task. Rows that only share a bit pass too; the join that follows drops them.
+    """
+
+    def bit(column: str) -> tuple[Column, Column]:
+        place = f"pmod(xxhash64({column}), {MEMBER_BITS})"
+        return F.expr(f"cast({place} div 64 as int)"), F.expr(f"shiftleft(1L, cast({place} % 64 as int))")
+
+    slot, mask = bit("node")
+    bitmap = ids.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))
+    slot, mask = bit("doc_id")
+    return texts.join(F.broadcast(bitmap), slot == F.col("_slot")).where(F.col("_bits").bitwiseAND(mask) != 0).select(*texts.columns)
+
+
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -218,7 +237,7 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = posts.join(sets, same).where("doc_id = first_id").select("doc_id", F.explode("posts").alias("list"))
     clusters = written(connected_components(_candidate_links(lists, signed)), "clusters")
     sizes = clusters.groupBy("root").agg(F.count("*").alias("rows_in_group"))
-    members = clusters.join(sizes, "root").join(texts, F.col("node") == F.col("doc_id"))
+    members = clusters.join(sizes, "root").join(_among(texts, clusters), F.col("node") == F.col("doc_id"))
     members = _in_blocks(members.select("root", "doc_id", "text", "rows_in_group"), "root", CLUSTER_ROWS)
     links = members.select("root", "part", "doc_id", "text").mapInArrow(_confirm_clusters(width, percent), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "first_id")
