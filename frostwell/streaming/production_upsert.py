@@ -10,14 +10,18 @@ line_pressure, tubing_pressure, casing_pressure)``: the latest load wins,
 ties go to the largest measures (nulls lowest).  That maximum is
 associative, commutative and idempotent, so the table is the same whatever
 the batch boundaries, the arrival order, or how often a batch is replayed
-after a failure.  Each batch is reduced with a partial aggregate and
-appended to the table folder under its batch id; readers reduce the folder
-with the same maximum (a per-key merge on read).  ``compact`` writes the
-reduced table to a new folder.
+after a failure.
+
+The table is stored by month, one row per key.  A batch rewrites only the
+months it has loads for, as a new version beside the old one, and then adds a
+row per month to the list of commits.  Readers take each month's last
+committed version, so they never see half a batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +32,43 @@ KEY = ["well_key", "date"]
 OUTPUT = ["well_key", "date", *PRODUCTION_MEASURES, "loaded_at"]
 
 
+COMMITS = "batch_id long, month string, version string"
+
+
+def _commits(spark: SparkSession, table_path: str) -> str:
+    """The folder that lists the committed versions; made empty if there is none yet."""
+    path = f"{table_path}/commits"
+    spark.createDataFrame([], COMMITS).write.mode("ignore").parquet(path)
+    return path
+
+
+def _stored(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
+    """Rows of the last committed version of each month, or of the given months."""
+    commits = spark.read.schema(COMMITS).parquet(_commits(spark, table_path))
+    if months is not None:
+        commits = commits.where(F.col("month").isin(months))
+    last = commits.groupBy("month").agg(F.max_by("version", F.struct("batch_id", "version")).alias("version"))
+    # One path for each month of production.
+    paths = [f"{table_path}/{r.version}/month={r.month}" for r in last.collect()]
+    schema = TABLE_SCHEMAS["well_daily"]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows.select(*OUTPUT)
+
+
 def merge_batch(table_path: str):
     """A ``foreachBatch`` function that merges one micro-batch into the table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        best = current_production(batch).select(*OUTPUT)
-        best.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id").parquet(table_path)
+        spark = batch.sparkSession
+        month = F.date_format("date", "yyyy-MM")
+        months = [r.month for r in batch.select(month.alias("month")).distinct().collect()]
+        if not months:
+            return
+        version = f"version-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        merged = current_production(batch.select(*OUTPUT).union(_stored(spark, table_path, months)))
+        merged.select(*OUTPUT, month.alias("month")).write.partitionBy("month").parquet(f"{table_path}/{version}")
+        done = spark.createDataFrame([(batch_id, m, version) for m in months], COMMITS)
+        done.coalesce(1).write.mode("append").parquet(_commits(spark, table_path))
 
     return merge
 
@@ -62,12 +96,4 @@ def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint:
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged table: one row per ``(well_key, date)`` with the winning load."""
-    log = spark.read.schema(
-        TABLE_SCHEMAS["well_daily"]).parquet(table_path).select(*OUTPUT)
-    return current_production(log).select(*OUTPUT)
-
-
-def compact(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Writes the merged table, one row per key, to a new folder and returns it."""
-    read_current(spark, table_path).write.parquet(out_path)
-    return spark.read.parquet(out_path)
+    return _stored(spark, table_path)
