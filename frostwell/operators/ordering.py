@@ -7,30 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostwell.session import written
+
 
 def rank_changes(df: DataFrame, col: str, tiebreak: Sequence[str] = ("well_id",),
                  out: str = "position") -> DataFrame:
     """0-based position in ascending order of ``col`` (nulls last), ties by ``tiebreak``.
 
-    Applied to a per-well summary (one row per well), whose size the wells
-    dimension bounds; a single ordered window is the plain way to number it.
+    Rows are dealt into ranges of the order and written with their range's
+    number.  A row's position is its place in its range plus the rows of all
+    ranges before, so no task holds more than one range; only the table of
+    range sizes is added up in one place.
     """
-    w = Window.orderBy(F.col(col).asc_nulls_last(), *[F.col(t).asc() for t in tiebreak])
-    return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
+    order = [F.col(col).asc_nulls_last(), *[F.col(t).asc() for t in tiebreak]]
+    ranged = written(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranked")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return (ranged.withColumn("_place", place).join(starts, "_range")
+            .select(*df.columns, (F.col("_start") + F.col("_place")).cast("long").alias(out)))
 
 
 def flag_minimum(df: DataFrame, col: str, name: str, out: str = "worst") -> DataFrame:
     """``out`` is true only on the row with the smallest non-null ``col``; ties go to the
     smallest ``name``.
 
-    Applied to a summary with one row per facility, which the facility
-    dimension bounds.  The arg-min is a minimum over a window spanning the
-    summary, so the plan that built the summary runs once; a scalar subquery
-    would run it a second time.
+    The summary is written once; its minimum is one aggregated row, whose
+    name the flag compares with.
     """
+    df = written(df, "summary")
     key = F.when(F.col(col).isNotNull(), F.struct(F.col(col).alias("v"), F.col(name).alias("k")))
-    best = F.min(key).over(Window.partitionBy()).getField("k")
-    return df.withColumn(out, F.coalesce(F.col(name) == best, F.lit(False)))
+    best = df.agg(F.min(key).alias("best")).first()["best"]
+    flag = F.lit(False) if best is None else F.col(name).eqNullSafe(F.lit(best["k"]))
+    return df.withColumn(out, flag)
 
 
 def worst_facility(df: DataFrame, col: str = "change_sum", name: str = "facility_name") -> DataFrame:

@@ -13,11 +13,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostwell.functions.stats import two_sided_t_p, welch_columns
 
+# How the co-moments of many tasks and keys are merged, see ``comoments``.
+MERGE_PARTS = 256
+HELD_KEYS = 1000
+
 TEST_COLUMNS = ["n_baseline", "n_treatment", "t", "t_cal", "dof", "p_two_sided"]
 
 
@@ -31,8 +35,22 @@ def with_table_statistics(df: DataFrame, stats: Sequence[Column], name: str = "_
     return df.withColumn(name, df.select(F.struct(*stats)).scalar())
 
 
+def _weighted_moments(df: DataFrame, keys: Sequence[str], weight: Column,
+                      samples: dict[str, tuple[Column, Column, str]]) -> DataFrame:
+    """Row count, value count, mean and variance of each sample of ``(inside, value, count name)``."""
+    each, means, aggs = Window.partitionBy(*keys), {}, []
+    for s, (inside, v, count) in samples.items():
+        w = F.when(v.isNotNull(), weight)
+        means[f"_m_{s}"] = F.try_divide(F.sum(w * v).over(each), F.sum(w).over(each))
+        n = F.coalesce(F.sum(w), F.lit(0))
+        aggs += [F.coalesce(F.sum(F.when(inside, weight)), F.lit(0)).alias(count), n.alias(f"_g_{s}"),
+                 F.first(f"_m_{s}").alias(f"_m_{s}"),
+                 F.when(n > 1, F.sum(w * F.pow(v - F.col(f"_m_{s}"), 2)) / (n - 1)).alias(f"_v_{s}")]
+    return df.withColumns(means).groupBy(*keys).agg(*aggs)
+
+
 def welch_test(df: DataFrame, keys: Sequence[str], value: str, in_baseline: Column,
-               in_treatment: Column, nulls: str = "propagate") -> DataFrame:
+               in_treatment: Column, nulls: str = "propagate", weight: str | None = None) -> DataFrame:
     """Per key, Welch's t-test of ``value`` in the baseline rows against the treatment rows.
 
     One grouped aggregate computes both samples' moments.  ``t`` is baseline
@@ -42,6 +60,10 @@ def welch_test(df: DataFrame, keys: Sequence[str], value: str, in_baseline: Colu
     null rows.  With ``nulls='omit'`` null values leave the samples first and
     ``t_cal = -t``.  Fewer than two rows or a zero standard error give null
     statistics.  Every key of ``df`` gets a row.
+
+    ``weight`` names a column with the number of equal rows that each row
+    stands for.  The weighted variance is taken around the mean, which a
+    window per key puts beside the rows.
     """
     v = F.col(value)
     a_in = F.coalesce(in_baseline, F.lit(False))
@@ -52,12 +74,16 @@ def welch_test(df: DataFrame, keys: Sequence[str], value: str, in_baseline: Colu
     elif nulls != "propagate":
         raise ValueError("nulls must be 'propagate' or 'omit'")
     a, b = F.when(a_in, v), F.when(b_in, v)
-    moments = df.groupBy(*keys).agg(
-        F.count_if(a_in).alias("n_baseline"), F.count(a).alias("_g_a"),
-        F.avg(a).alias("_m_a"), F.var_samp(a).alias("_v_a"),
-        F.count_if(b_in).alias("n_treatment"), F.count(b).alias("_g_b"),
-        F.avg(b).alias("_m_b"), F.var_samp(b).alias("_v_b"),
-    )
+    if weight is None:
+        moments = df.groupBy(*keys).agg(
+            F.count_if(a_in).alias("n_baseline"), F.count(a).alias("_g_a"),
+            F.avg(a).alias("_m_a"), F.var_samp(a).alias("_v_a"),
+            F.count_if(b_in).alias("n_treatment"), F.count(b).alias("_g_b"),
+            F.avg(b).alias("_m_b"), F.var_samp(b).alias("_v_b"),
+        )
+    else:
+        moments = _weighted_moments(df, keys, F.col(weight), {
+            "a": (a_in, a, "n_baseline"), "b": (b_in, b, "n_treatment")})
     n_a, n_b = F.col("n_baseline"), F.col("n_treatment")
     m_a, m_b, v_a, v_b = (F.col(c) for c in ("_m_a", "_m_b", "_v_a", "_v_b"))
     complete = (F.col("_g_a") == n_a) & (F.col("_g_b") == n_b)
@@ -135,6 +161,18 @@ def fit_decline_curve(monthly: DataFrame, keys: Sequence[str] = ("well_id",),
     return out.withColumn("fitted", F.col("intercept") + F.col("slope") * lx)
 
 
+def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner",
+                 spread: int = 32) -> DataFrame:
+    """Rows joined to the one ``summary`` row of their key, each key's rows spread over ``spread`` parts.
+
+    If the summary is too large to broadcast, the join shuffles by key and
+    part, so a key that holds a large share of the rows fills many tasks.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+    parts = summary.withColumn("_part", F.explode(F.expr(f"sequence(0L, {spread - 1}L)")))
+    return df.withColumn("_part", part).join(parts, [*keys, "_part"], how).drop("_part")
+
+
 def _moments_struct(cols: Sequence[str]) -> list[Column]:
     out = []
     for c in cols:
@@ -153,7 +191,7 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
     stats_cols = _moments_struct(cols)
     if keys:
         stats = df.groupBy(*keys).agg(*stats_cols)
-        base = df.join(stats, list(keys), "left")
+        base = join_summary(df, stats, keys, "left")
         mean = {c: F.col(f"{c}__mean") for c in cols}
         sd = {c: F.col(f"{c}__sd") for c in cols}
     else:
@@ -247,7 +285,7 @@ def listwise_rows(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> tu
     key holding a large share of the rows stays spread over many tasks.
     """
     present = df.groupBy(*keys).agg(*[(F.count(c) > 0).alias(f"{c}__present") for c in cols])
-    joined = df.join(present, list(keys), "inner")
+    joined = join_summary(df, present, keys)
     keep = F.lit(True)
     for c in cols:
         keep = keep & (F.col(c).isNotNull() | ~F.col(f"{c}__present"))
@@ -260,14 +298,15 @@ def comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFr
 
     Each task reduces its rows to one small summary per key with NumPy (exact
     two-pass moments per Arrow batch, merged with Chan's update); the shuffle
-    then carries one summary per task and key, and a second step merges them.
-    A key's group in that step holds at most one row per map task, however
-    many rows the key has.  Nulls must already be removed from present
+    then carries small summaries only, which merge in two steps: first within
+    each of ``MERGE_PARTS`` parts of the map tasks, then per key.  A task sends
+    its summaries on once it holds ``HELD_KEYS`` of them.  Nulls must already be removed from present
     columns; a wholly absent column yields meaningless numbers that callers
     drop.  ``m2`` is the row-major flattened p x p matrix.
     """
     import numpy as np
     import pandas as pd
+    from pyspark import TaskContext
 
     # Nested so that the functions below ship to executors by value and need
     # no copy of this package there.
@@ -284,17 +323,20 @@ def comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFr
     keys = list(keys)
     key_fields = [df.schema[k].simpleString().split(":", 1)[1] for k in keys]
     schema = ", ".join([f"`{k}` {t}" for k, t in zip(keys, key_fields)]
-                       + ["n long", "mean array<double>", "m2 array<double>",
+                       + ["part int", "n long", "mean array<double>", "m2 array<double>",
                           "lo array<double>", "hi array<double>"])
 
-    def emit(acc):
+    merge_parts, held_keys = MERGE_PARTS, HELD_KEYS
+
+    def emit(acc, part=0):
         rows = {k: [key[i] for key in acc] for i, k in enumerate(keys)}
         vals = list(acc.values())
-        rows.update(n=[int(v[0]) for v in vals], mean=[v[1] for v in vals],
+        rows.update(part=part, n=[int(v[0]) for v in vals], mean=[v[1] for v in vals],
                     m2=[v[2].ravel() for v in vals], lo=[v[3] for v in vals], hi=[v[4] for v in vals])
         return pd.DataFrame(rows)
 
     def partial(batches):
+        part = TaskContext.get().partitionId() % merge_parts
         acc = {}
         for pdf in batches:
             for key, g in pdf.groupby(keys, sort=False, dropna=False):
@@ -304,8 +346,11 @@ def comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFr
                 d = x - m
                 summary = (float(len(x)), m, d.T @ d, x.min(axis=0), x.max(axis=0))
                 acc[key] = _combine(acc[key], summary) if key in acc else summary
+            if len(acc) >= held_keys:
+                yield emit(acc, part)
+                acc = {}
         if acc:
-            yield emit(acc)
+            yield emit(acc, part)
 
     def merge(pdf):
         p = len(cols)
@@ -318,7 +363,8 @@ def comoments(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFr
         return emit({key: acc})
 
     parts = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(partial, schema)
-    return parts.groupBy(*keys).applyInPandas(merge, schema)
+    merged = parts.groupBy(*keys, "part").applyInPandas(merge, schema)
+    return merged.groupBy(*keys).applyInPandas(merge, schema).drop("part")
 
 
 def correlation_listwise(df: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -9,13 +9,14 @@ as scalar subqueries, and pair statistics are partial aggregates.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import as_date, parse_month_day_year_strict
 from frostwell.functions.text import decimal_strict, null_if_equals, replace_whole
-from frostwell.operators.cleaning import season_filter
+from frostwell.operators.cleaning import normalize_headers, season_filter
 from frostwell.operators.joins import join_daily_series
 from frostwell.operators.stats import (
     correlation_pairwise, fit_line, kernel_density, scatter_bins, standardize,
@@ -24,7 +25,8 @@ from frostwell.operators.windows import (
     day_index, fill_gaps, first_difference, lagged_difference, rolling_mean, rolling_min,
     rolling_slope,
 )
-from frostwell.sources.schemas import FEATURE_TABLE_SCHEMA, FIELD_WEATHER_DOUBLES
+from frostwell.sources.files import csv_scan_strings
+from frostwell.sources.schemas import FEATURE_TABLE_SCHEMA, FIELD_WEATHER_DOUBLES, TABLE_SCHEMAS
 
 DAILY_COLUMNS = ["date", "production", "day_count", *FIELD_WEATHER_DOUBLES, "mean_temperature",
                  "precipitationin"]
@@ -78,6 +80,19 @@ def field_daily_table(volumes: DataFrame, weather: DataFrame,
     ])
 
 
+def load_field_files(spark: SparkSession, volumes: str, weather: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """The feature table from the field's two text exports.
+
+    Volumes are a date and a volume column under any headings.  Weather
+    headings become column names in lower case, without a unit in brackets.
+    """
+    v = csv_scan_strings(spark, volumes, encoding).toDF("volume_date", "volume")
+    w = csv_scan_strings(spark, weather, encoding)
+    w = normalize_headers(w.toDF(*[re.sub(r"\s*\([^()]*\)$", "", c) for c in w.columns]))
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["field_weather_daily"]]
+    return field_feature_table(field_daily_table(v.withColumn("volume", F.col("volume").cast("double")), w.select(*typed)))
+
+
 def field_feature_table(daily: DataFrame) -> DataFrame:
     """Adds ``temp_trend`` (two-day slope of mean temperature on day number, 0 on
     the first row), ``temp_diff`` and ``prod_diff`` (the production change one

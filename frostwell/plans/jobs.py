@@ -18,7 +18,7 @@ from frostwell.plans import field as fd
 from frostwell.plans import modeling as md
 from frostwell.plans import sites as st
 from frostwell.plans import winterization as wz
-from frostwell.session import fresh_path, work_dir
+from frostwell.session import fresh_path, written
 from frostwell.sources import sinks
 from frostwell.sources.tables import Tables
 from frostwell.streaming import production_upsert as up
@@ -35,6 +35,11 @@ def _panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
                                   _station_daily(t), p)
 
 
+def _freezing_panel(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
+    return wz.freezing_panel(t.well_daily, t.well_header, t.facility, t.well_roster,
+                             _station_daily(t), p)
+
+
 def _panel_wells(t: Tables, p: wz.StudyPeriods = wz.DEFAULT) -> DataFrame:
     return wz.winterized_wells(t.well_daily, t.well_header, t.facility, t.well_roster, p)
 
@@ -93,18 +98,18 @@ def attach_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def cold_day_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Freezing-day panel rows labelled baseline or treatment."""
-    return wz.cold_day_cohorts(_panel(Tables(spark, folder)))
+    return wz.cold_day_cohorts(_freezing_panel(Tables(spark, folder)))
 
 
 def cold_cohort_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Moments of freezing-day gas per well and cohort."""
-    return wz.cold_cohort_moments(_panel(Tables(spark, folder)))
+    return wz.cold_cohort_moments(_freezing_panel(Tables(spark, folder)))
 
 
 def cold_day_test(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well Welch test of freezing-day gas, before winterization against after."""
     t = Tables(spark, folder)
-    return wz.cold_day_test(_panel(t), t.well_header, panel_wells=_panel_wells(t))
+    return wz.cold_day_test(_freezing_panel(t), t.well_header, panel_wells=_panel_wells(t))
 
 
 def cold_spell_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,12 +339,11 @@ def _linked_hourly(t: Tables) -> DataFrame:
 
 
 def _shared_linked_hourly(t: Tables) -> DataFrame:
-    """Hourly readings with their well's production, written once for analyses
-    that read them in several branches (column emptiness per well, complete
-    rows, moments); each branch then reads only its columns."""
-    path = fresh_path(t.spark, "linked_hourly")
-    _linked_hourly(t).write.parquet(path)
-    return t.spark.read.parquet(path)
+    """The readings and production that the site comparisons use, written once
+    for their several branches (column emptiness per well, complete rows,
+    moments)."""
+    rows = st.comparison_rows(_linked_hourly(t))
+    return written(rows.select("api", "observed_at", "date", *st.SITE_CORRELATION_MEASURES), "linked_hourly")
 
 
 def site_weather_linked(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,15 +381,21 @@ def site_standardized_measures(spark: SparkSession, folder: str) -> DataFrame:
     return st.site_standardized_measures(_shared_linked_hourly(Tables(spark, folder)))
 
 
+def _year_over_year(t: Tables) -> DataFrame:
+    """The test on hourly-linked rows, from each site-day's production and its number of readings."""
+    days = st.site_days(t.site_weather, t.site_wells)
+    return st.year_over_year_test(_history(t).join(days, ["api", "date"]), weight="n_readings")
+
+
 def year_over_year_test(spark: SparkSession, folder: str) -> DataFrame:
     """Per-well autumn-to-autumn gas test on the hourly-linked rows."""
-    return st.year_over_year_test(_linked_hourly(Tables(spark, folder)))
+    return _year_over_year(Tables(spark, folder))
 
 
 def year_over_year_report_text(spark: SparkSession, folder: str) -> DataFrame:
     """Text record of each site well's year-over-year gas test, appended to the test's report."""
     tests_path = fresh_path(spark, "year_over_year_tests")
-    st.year_over_year_test(_linked_hourly(Tables(spark, folder))).write.parquet(tests_path)
+    _year_over_year(Tables(spark, folder)).write.parquet(tests_path)
     records = st.year_over_year_report(spark.read.parquet(tests_path))
     sinks.write_test_reports(records, fresh_path(spark, "reports"), "append")
     return records

@@ -20,6 +20,8 @@ PREDICTORS = [
     "mean_wind_speedmph", "precipitationin", "temp_trend",
 ]
 
+FOREST_PARTITIONS = 4
+
 
 def production_model_features(features: DataFrame) -> DataFrame:
     """Label and predictors as doubles; trace precipitation is 0; incomplete rows dropped."""
@@ -78,7 +80,9 @@ def production_model_forest(spark: SparkSession, model_rows: DataFrame,
     """
     split = split if split is not None else model_holdout_split(model_rows, seed=seed)
     train, test = _split(model_rows, split)
-    train = train.persist()
+    # The forest draws its samples partition by partition; with the days always dealt and
+    # sorted alike it is the same forest whatever layout the rows come in.
+    train = train.repartition(FOREST_PARTITIONS, "date").sortWithinPartitions("date").persist()
     test = test.persist()
     _, r2 = forest_model(train, test, PREDICTORS, LABEL, seed, num_trees, max_depth)
     n_train, n_test = train.count(), test.count()

@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import in_period
 from frostwell.functions.text import format_number
 from frostwell.operators.joins import link_hourly_weather as _link
 from frostwell.operators.stats import correlation_listwise, listwise_rows, standardize, welch_test
+from frostwell.sources.files import site_file_scan
 from frostwell.sources.schemas import SITE_MEASURES
 
 # Production measures compared with the weather at a well's site.
 SITE_PRODUCTION_MEASURES = ["gas", "oil", "line_pressure", "tubing_pressure", "casing_pressure"]
 SITE_CORRELATION_MEASURES = [*SITE_PRODUCTION_MEASURES, *SITE_MEASURES]
 
+COMPARED_FROM = dt.date(2017, 3, 31)
+
 YOY_BASELINE = (dt.date(2016, 10, 1), dt.date(2016, 12, 31))
 YOY_TREATMENT = (dt.date(2017, 10, 1), dt.date(2017, 12, 31))
 # Report name of the year-over-year test's text records.
@@ -59,6 +62,11 @@ def site_weather_linked(site_weather: DataFrame, site_wells: DataFrame,
         "site", "api", "latitude", "longitude", "observed_at", *SITE_MEASURES)
 
 
+def load_site_files(spark: SparkSession, path: str, site_wells: DataFrame) -> DataFrame:
+    """The vendor's text files of all sites as one table, like :func:`site_weather_linked`."""
+    return site_weather_linked(site_file_scan(spark, path), site_wells)
+
+
 def empty_site_columns(site_weather: DataFrame) -> DataFrame:
     """For each site, the measures that are null in every one of its readings."""
     counts = site_weather.groupBy("site").agg(
@@ -74,23 +82,24 @@ def link_hourly_weather(linked: DataFrame, history: DataFrame) -> DataFrame:
     return _link(linked, history, SITE_MEASURES)
 
 
-def _window(rows: DataFrame, start, end) -> DataFrame:
+def comparison_rows(rows: DataFrame, start=COMPARED_FROM, end=None) -> DataFrame:
+    """The linked rows of the period in which production is compared with the weather."""
     return rows.where(in_period("date", start, end))
 
 
-def site_correlation(linked_hourly: DataFrame, start=dt.date(2017, 3, 31), end=None) -> DataFrame:
+def site_correlation(linked_hourly: DataFrame, start=COMPARED_FROM, end=None) -> DataFrame:
     """Per well, Pearson correlation of production and weather measures over complete rows.
 
     Per api, measures with no value are dropped and then rows with any
     missing remaining measure; ``n`` is the number of complete rows.
     """
-    rows = _window(linked_hourly, start, end)
+    rows = comparison_rows(linked_hourly, start, end)
     return correlation_listwise(rows, SITE_CORRELATION_MEASURES, ["api"])
 
 
-def site_standardized_measures(linked_hourly: DataFrame, start=dt.date(2017, 3, 31), end=None) -> DataFrame:
+def site_standardized_measures(linked_hourly: DataFrame, start=COMPARED_FROM, end=None) -> DataFrame:
     """Per well, z-scores of each remaining measure over the complete rows, in long form."""
-    rows, _ = listwise_rows(_window(linked_hourly, start, end), SITE_CORRELATION_MEASURES, ["api"])
+    rows, _ = listwise_rows(comparison_rows(linked_hourly, start, end), SITE_CORRELATION_MEASURES, ["api"])
     rows = rows.select("api", "observed_at", *SITE_CORRELATION_MEASURES)
     z = standardize(rows, SITE_CORRELATION_MEASURES, ["api"], suffix="__z")
     long = z.select("api", "observed_at", F.explode(F.array(*[
@@ -102,11 +111,23 @@ def site_standardized_measures(linked_hourly: DataFrame, start=dt.date(2017, 3,
         "api", "observed_at", "m.measure", "m.value", "m.z")
 
 
-def year_over_year_test(rows: DataFrame, baseline=YOY_BASELINE, treatment=YOY_TREATMENT) -> DataFrame:
-    """Per well, Welch test of gas in one autumn against the next; null gas removed first."""
+def site_days(site_weather: DataFrame, site_wells: DataFrame) -> DataFrame:
+    """``api``, ``date`` and ``n_readings``: how many distinct readings each paired well has on a GMT day."""
+    readings = site_weather.select("site", "observed_at").distinct()
+    days = readings.groupBy("site", F.to_date("observed_at").alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = site_wells.select("site", "api")
+    return days.join(pairs, "site").groupBy("api", "date").agg(F.sum("n").alias("n_readings"))
+
+
+def year_over_year_test(rows: DataFrame, baseline=YOY_BASELINE, treatment=YOY_TREATMENT,
+                        weight: str | None = None) -> DataFrame:
+    """Per well, Welch test of gas in one autumn against the next; null gas removed first.
+
+    ``weight`` names a column that says how many equal rows each row stands for.
+    """
     a = in_period("date", *baseline)
     b = in_period("date", *treatment)
-    return welch_test(rows, ["api"], "gas", a, b, nulls="omit").select(
+    return welch_test(rows, ["api"], "gas", a, b, nulls="omit", weight=weight).select(
         "api", "n_baseline", "n_treatment", "t", "t_cal", "dof", "p_two_sided")
 
 

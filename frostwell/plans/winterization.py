@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import as_date, in_period
@@ -26,8 +26,10 @@ from frostwell.operators.ordering import flag_minimum, rank_changes
 from frostwell.operators.sets import union_results
 from frostwell.operators.stats import fit_decline_curve, significance_verdict, welch_test
 from frostwell.operators.windows import relative_decay, rolling_max
+from frostwell.sources.files import csv_scan_strings
 
 # Daily summary measures, named without the ``daily`` prefix, in output order.
+
 STATION_DAILY_MEASURES = [
     "maximumdrybulbtemp", "minimumdrybulbtemp", "averagedrybulbtemp", "deptfromnormalaveragetemp",
     "heatingdegreedays", "coolingdegreedays", "precip", "snowfall", "peakwindspeed",
@@ -72,16 +74,16 @@ DEFAULT = StudyPeriods()
 EARLY = StudyPeriods(cutoff=dt.date(2018, 1, 1))
 
 
-def clean_station_daily(raw: DataFrame, flagged=STATION_FLAGGED, trace_value: str | None = None,
+def clean_station_daily(raw: DataFrame, flagged=STATION_FLAGGED, trace_precip: float | None = None,
                         fill_departure: float | None = None) -> DataFrame:
     """Typed daily summaries from a mixed hourly/daily/monthly station export.
 
     Keeps rows with no hourly temperature and a daily average (judged on the
     raw text), strips trailing ``s`` flags from the flagged measures, and
     reads every measure as a plain decimal (``T``, ``M`` and leftover flags
-    become null).  ``trace_value`` maps ``T`` to a number first;
-    ``fill_departure`` fills a missing departure from normal.  One row per
-    summary record; a day with two summaries keeps both.
+    become null).  ``trace_precip`` is what trace precipitation (``T``) counts
+    as; ``fill_departure`` fills a missing departure from normal, but not an
+    unreadable one.  One row per summary record; a day with two summaries keeps both.
     """
     df = normalize_headers(raw)
     df = daily_summary_rows(df, "hourlydrybulbtempf", "dailyaveragedrybulbtemp")
@@ -91,16 +93,22 @@ def clean_station_daily(raw: DataFrame, flagged=STATION_FLAGGED, trace_value: st
         v = F.col(c)
         if c in flagged:
             v = strip_trailing(v, "s")
-        if trace_value is not None:
-            v = F.when(F.trim(v) == "T", F.lit(trace_value)).otherwise(v)
         typed[c] = decimal_or_null(v)
+    if trace_precip is not None:
+        is_trace = F.trim(strip_trailing(F.trim("precip"), "s")) == "T"
+        typed["precip"] = F.when(is_trace, F.lit(float(trace_precip))).otherwise(typed["precip"])
     if fill_departure is not None:
-        typed["deptfromnormalaveragetemp"] = F.coalesce(typed["deptfromnormalaveragetemp"],
-                                                        F.lit(float(fill_departure)))
+        c = "deptfromnormalaveragetemp"
+        typed[c] = F.when(F.col(c).isNull(), F.lit(float(fill_departure))).otherwise(typed[c])
     day = F.to_date(F.to_timestamp_ntz(F.trim(F.col("date")), F.lit("yyyy-MM-dd HH:mm")))
     return df.select(day.alias("date"), *[typed[c].alias(c) for c in STATION_DAILY_MEASURES])
 
 
+def load_station_file(spark: SparkSession, path: str) -> DataFrame:
+    """Typed daily summaries from the station's text export; trace precipitation and a missing departure are 0."""
+    return clean_station_daily(csv_scan_strings(spark, path, multiline=True), trace_precip=0.0, fill_departure=0.0)
+
+
 def winterized_production(well_daily: DataFrame, wells: DataFrame, facilities: DataFrame,
                           roster: DataFrame, p: StudyPeriods = DEFAULT) -> DataFrame:
     """Full current production history of roster wells functioning by the cutoff."""
@@ -123,6 +131,19 @@ def winterization_panel(well_daily: DataFrame, wells: DataFrame, facilities: Dat
                                 station_daily)
 
 
+def freezing_panel(well_daily: DataFrame, wells: DataFrame, facilities: DataFrame,
+                   roster: DataFrame, station_daily: DataFrame,
+                   p: StudyPeriods = DEFAULT) -> DataFrame:
+    """The panel's rows on days with a freezing summary.
+
+    The date is part of the production de-duplication key, so other days
+    leave before that shuffle.  A day with two summaries keeps both rows.
+    """
+    days = station_daily.where(_cold(p)).select("date")
+    return winterization_panel(well_daily.join(days, "date", "left_semi"), wells, facilities,
+                               roster, station_daily, p)
+
+
 def _cold(p: StudyPeriods) -> Column:
     return F.col(p.temp_col) <= F.lit(p.threshold)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -70,3 +70,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the work folder, for one job's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the work folder and read back.
+
+    Later steps, and tasks repeated after the loss of an executor, then read
+    the table instead of computing it again.
+    """
+    spark = frame.sparkSession
+    path = fresh_path(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -44,23 +44,30 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", infer).csv(path)
 
 
-def csv_scan_strings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Headered CSV with every column as text, so quality flags survive the read."""
-    return spark.read.option("header", True).option("encoding", encoding).option(
-        "inferSchema", False).csv(path)
+def csv_scan_strings(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                     multiline: bool = False) -> DataFrame:
+    """Headered CSV with every column as text, so quality flags survive the read.
+
+    Quotes inside a field are doubled.  ``multiline`` also allows line breaks
+    there; each file is then read by one task.
+    """
+    return (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
+            .option("multiLine", multiline).option("inferSchema", False).csv(path))
 
 
 def site_file_scan(spark: SparkSession, path_glob: str, sites: DataFrame | None = None,
                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """All vendor site files in one scan, one file per ``lat,lon`` site.
+    """All vendor site files in one scan, one file or folder per ``lat,lon`` site.
 
-    The site comes from the file name (``<lat>,<lon>_...``); headers become
+    The site comes from the file name (``<lat>,<lon>_...``), or from the
+    folder where each site has one named ``site=<lat>,<lon>``; headers become
     snake-case measure names.  ``sites`` (``site, api``) pairs each site with
     its well; a site without a pairing keeps a null ``api``.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .csv(path_glob).select("*", "_metadata.file_name"))
-    cols = [F.regexp_extract("file_name", r"^([-0-9.]+,[-0-9.]+)_", 1).alias("site")]
+    from_name = F.regexp_extract("file_name", r"^([-0-9.]+,[-0-9.]+)_", 1)
+    cols = [F.col("site").cast("string") if "site" in raw.columns else from_name.alias("site")]
     for header, name in VENDOR_HEADERS.items():
         if name == "observed_at":
             cols.append(F.to_timestamp_ntz(F.col(f"`{header}`"), F.lit(timestamp_format)).alias(name))
