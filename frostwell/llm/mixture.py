@@ -51,6 +51,14 @@ def source_targets(
     return sources.select("source", "source_size", "source_docs", target.alias("target"))
 
 
+def _with_source(rows: DataFrame, per_source: DataFrame, how: str = "inner", spread: int = 32) -> DataFrame:
+    """``rows`` with the columns of ``per_source`` (by ``_source``); each source's rows go to ``spread`` parts, so that a large one fills many tasks."""
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)))
+    per_source = per_source.withColumn("_of_part", F.explode(F.expr(f"sequence(0L, {spread - 1}L)")))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of_part"))
+    return rows.join(per_source, same, how).drop("_source", "_part", "_of_part")
+
+
 def _trade(draw: Column, left: Column, right: Column, done: Column) -> Column:
     """One pivotal step of two open documents; the closed one joins ``done``."""
     to_left = F.least((1 - left["share"]) * left["size"], right["share"] * right["size"])
@@ -80,17 +88,18 @@ def _draw(left: Column, right: Column, seed: int) -> Column:
 def round_copies(shares: DataFrame, seed: int = 0, group_size: int = GROUP_SIZE) -> DataFrame:
     """``source``, ``doc_id`` and ``extra`` (0 or 1) for documents with an expected ``share`` of a copy in (0, 1).
 
-    Expects one row for each source and doc_id, with ``size`` above zero. Groups hold about
-    ``group_size`` rows by hash, whatever the size of a source.
+    Expects one row for each source and doc_id, with ``size`` above zero. Documents are dealt by
+    hash into as many groups as the whole table needs, so that no source, however large, has
+    much more than ``group_size`` rows in one. Every level has that many times fewer groups,
+    down to a single one, in which a source has a row for each group of the level before.
     """
     rounded, level = None, 0
     rest = shares.select("source", F.struct("doc_id", F.col("size").cast("double").alias("size"), "share").alias("open"))
-    while True:
-        counts = rest.groupBy("source").agg(F.count("*").alias("rows"))
-        groups = F.ceil(F.col("rows") / group_size)
+    groups = rest.count()
+    while level == 0 or groups > 1:
+        groups = groups // group_size + 1
         level += 1
-        spread = rest.join(counts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        spread = spread.withColumn("part", F.pmod(F.xxhash64("open.doc_id", F.lit(seed + 7 * level)), groups))
+        spread = rest.withColumn("part", F.pmod(F.xxhash64("open.doc_id", F.lit(seed + 7 * level)), F.lit(groups)))
         order = F.struct(F.xxhash64("open.doc_id", F.lit(seed)).alias("turn"), F.col("open.doc_id"), F.col("open").alias("open"))
         folded = spread.groupBy("source", "part").agg(F.transform(F.array_sort(F.collect_list(order)), lambda x: x["open"]).alias("rows"))
         none = F.array().cast("array<struct<doc_id:bigint,extra:int>>")
@@ -107,9 +116,6 @@ def round_copies(shares: DataFrame, seed: int = 0, group_size: int = GROUP_SIZE)
         closed = folded.select("source", F.inline("state.done"))
         rounded = closed if rounded is None else rounded.unionByName(closed)
         rest = folded.select("source", "state.open")
-        most = rest.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-        if most <= 1:
-            break
     last = F.shiftrightunsigned(F.xxhash64("open.doc_id", F.lit(seed + 1)), 11) / F.lit(float(1 << 53)) < F.col("open.share")
     return rounded.unionByName(rest.select("source", "open.doc_id", last.cast("int").alias("extra")))
 
@@ -132,8 +138,7 @@ def plan_mixture(
     targets = source_targets(sizes, weights, share, max_copies)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = written(
-        sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
+        _with_source(sizes, targets.withColumnRenamed("source", "_source"))
         .withColumn("expected", expected)
         .withColumn("long", F.col("size") * F.col("source_docs") > F.col("source_size")),
         "expected-copies",
@@ -144,8 +149,7 @@ def plan_mixture(
     change = missed.join(room, missed["_source"].eqNullSafe(room["_source"])).select(missed["_source"], (F.col("missed") / F.col("room")).alias("change"))
     made_up = F.col("expected") + F.coalesce("change", F.lit(0.0))
     short = (
-        planned.where("not long")
-        .join(change, F.col("source").eqNullSafe(F.col("_source")), "left")
+        _with_source(planned.where("not long"), change, "left")
         .withColumn("expected", F.greatest(F.lit(0.0), F.least(F.lit(float(max_copies)), made_up)))
         .select(*planned.columns)
     )
