@@ -18,6 +18,7 @@ All binary columns hold little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -140,6 +141,8 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> PieceEncoder:
+    # A task has one core; the tokenizer's own threads would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(path)
 
 
