@@ -25,6 +25,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -100,15 +101,21 @@ class PieceEncoder:
         cuts = piece_starts(data, offsets)
         bounds = np.append(cuts, len(data))
         hashes = ta.span_hashes(ta.prefix_sums(data), cuts, bounds[1:])
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        which, distinct = pd.factorize(hashes)
         if len(self.keys) > _CACHED_PIECES:
             self._reset()
-        new = np.flatnonzero(~self._find(distinct)[1])
+        at, known = self._find(distinct)
+        number = np.append(self.places, np.int32(0))[at]
+        new = np.flatnonzero(~known)
         if len(new):
-            raw, at = data.tobytes(), example[new]
-            pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[at].tolist(), bounds[at + 1].tolist(), strict=True)]
+            new = new[np.argsort(distinct[new])]
+            number[new] = len(self.keys) + np.arange(len(new))
+            example = np.empty(len(distinct), np.int64)
+            example[which] = np.arange(len(which))
+            raw, spot = data.tobytes(), example[new]
+            pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(cuts[spot].tolist(), bounds[spot + 1].tolist(), strict=True)]
             self._learn(distinct[new], pieces)
-        place = self.places[self._find(distinct)[0]][which] if len(cuts) else np.zeros(0, np.int64)
+        place = number[which]
         begin, size = self.edges[place], self.edges[place + 1] - self.edges[place]
         # Every row's pieces, then one more for its end.
         first_piece = np.searchsorted(cuts, offsets)
@@ -163,7 +170,8 @@ def replace_pairs(
         bucket = bucket.astype(np.int64)
         counts = np.bincount(bucket, minlength=1 << 20)
         at = np.flatnonzero((counts[bucket] >= least) & ~closes[:-1])
-        pairs, which, times = np.unique(keys[at], return_inverse=True, return_counts=True)
+        which, pairs = pd.factorize(keys[at])
+        times = np.bincount(which, minlength=len(pairs))
         order = np.argsort(-times, kind="stable")[:width]
         order = order[times[order] >= least]
         if not len(order):
@@ -208,6 +216,17 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
         symbols = out
 
 
+def expand_all(symbols: np.ndarray, base: int, rules: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of a whole sequence, looked up in a table of all expansions, and where each symbol's end."""
+    ids = np.arange(base + len(rules), dtype=np.uint32)
+    table = np.concatenate((ids[:base], expand(ids[base:], base, rules)))
+    sizes = np.concatenate((np.ones(base, np.int64), lengths.astype(np.int64)))
+    size = sizes[symbols]
+    ends = np.cumsum(size)
+    begins = (np.cumsum(sizes) - sizes)[symbols]
+    return table[np.repeat(begins - ends + size, size) + np.arange(size.sum())], ends
+
+
 def token_range(shard: dict, doc: int, start: int, stop: int) -> np.ndarray:
     """Tokens ``start`` to ``stop`` of the shard's document number ``doc``, expanding only the symbols that hold them."""
     heads, symbols, lengths = (np.frombuffer(shard[k], "<u4") for k in ("heads", "symbols", "lengths"))
@@ -265,11 +284,10 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID, shard_to
 def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            heads, symbols, lengths = (np.frombuffer(row[k], "<u4").astype(np.int64) for k in ("heads", "symbols", "lengths"))
-            sizes = np.add.reduceat(expansion_lengths(symbols, row["base"], lengths), heads[:-1]).astype(np.int64)
-            rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
-            ids = expand(symbols.astype(np.uint32), row["base"], rules).astype("<u4").tobytes()
-            ends = np.cumsum(sizes)
+            heads, symbols, lengths, rules = (np.frombuffer(row[k], "<u4") for k in ("heads", "symbols", "lengths", "rules"))
+            ids, ends = expand_all(symbols, row["base"], rules.reshape(-1, 2), lengths)
+            ids, ends = memoryview(ids.astype("<u4").tobytes()), ends[heads[1:].astype(np.int64) - 1]
+            sizes = np.diff(ends, prepend=0)
             sums = [zlib.crc32(ids[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
             columns = [np.full(len(sizes), row["part"], np.int32), row["doc_ids"], row["first_token"] + ends - sizes, sizes, sums]
             kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
