@@ -251,6 +251,12 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one row of each group stays."""
-    kept = group_documents(docs, width, percent).where("kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` without near duplicates: one row of each group stays.
+
+    Ids are joined by their hash, which is never null, so that one shuffle of the rows serves
+    both the join and the removal of repeated ids.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    kept = group_documents(docs, width, percent).where("kept").select(key.alias("_key")).distinct()
+    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row"))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
