@@ -151,11 +151,11 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", m
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_documents`` keeps.
 
-    Rows are told apart by a hash of host and text, so the texts are measured once.
+    The rows are written once with their measures, so that the verdict needs neither a
+    second measurement nor a join of the texts.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(host, text))
-    measured = written(text_measures(keyed.select(host, text, "_key"), text).select(host, "_key", *MEASURES), "text-measures")
-    hosts = host_verdicts(measured, host, max_rate).where(~F.col("host_kept")).select(F.col("host").alias("_host"))
-    failed = measured.where(base_failure()).select("_key").distinct()
-    kept = keyed.join(failed, "_key", "left_anti").select(*docs.columns)
-    return kept.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(host).alias("_host"), F.col(text).alias("_text"))
+    measured = written(text_measures(rows, "_text").drop("_text"), "measured-rows")
+    rejected = host_verdicts(measured, "_host", max_rate).where(~F.col("host_kept")).select("host")
+    passed = measured.where(~base_failure())
+    return passed.join(rejected, F.col("_host").eqNullSafe(F.col("host")), "left_anti").select("_row.*")
