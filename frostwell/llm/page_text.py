@@ -3,10 +3,13 @@
 Every text node belongs to a path of tags from the root. For each path of a page the text
 length and the punctuation are summed over its nodes and divided by their number; both
 ratios are smoothed over neighbouring paths in page order and fused into one. Paths whose
-fused ratio is low against the page's are boilerplate. Parts that HTML itself names as not
-being the article (navigation, footers, forms, comment sections ...) are left out
-beforehand, and on a page with an ``article`` or ``main`` element standing inside it counts
-for more than any ratio, so that short headings and closing lines stay.
+fused ratio is high against the page's hold content, and their text selects the region of the
+page that is its article: its ``article`` and ``main`` elements, whose text counts ``ARTICLE_BONUS``
+times, or the element around the content outside them. Headings and short blocks inside the
+region stay with it.
+
+Parts that HTML itself names as not being the article (navigation, footers, comment
+sections ...) are left out beforehand.
 """
 
 from __future__ import annotations
@@ -38,6 +41,10 @@ BOILERPLATE = frozenset(
 #: The same for an ``article`` element, which may well mention its header or sidebar.
 NOT_ARTICLES = frozenset("ad ads advert advertisement comment comments promo promoted related replies sponsored".split())
 KEPT_SHARE = 0.25
+#: How many times text in ``article`` and ``main`` elements counts against text outside them.
+ARTICLE_BONUS = 2.0
+#: Elements that can be the region of an article; others are parts of its text.
+REGIONS = frozenset("article body center div form html main section td".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)>|<[!?/A-Za-z][^>]*>""",
@@ -50,29 +57,45 @@ _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
-@dataclass
+@dataclass(slots=True)
+class Element:
+    """An element of the page; ``above`` is the place of the one around it in the page's list."""
+
+    tag: str
+    above: int
+    named: bool = False
+    article: bool = False
+
+
+@dataclass(slots=True)
 class Block:
-    """A run of text between two block boundaries, with the path it stands in."""
+    """A run of text between two block boundaries, with the path and the element it stands in."""
 
     path: str
-    parts: list[str] = field(default_factory=list)
-
-    @property
-    def text(self) -> str:
-        return _SPACE.sub(" ", unescape("".join(self.parts))).strip()
+    element: int
+    article: bool
+    parts: list[tuple[int, str]] = field(default_factory=list)
+    text: str = ""
+    linked: int = 0
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in SKIPPED:
-        return True
+        return not (tag == "header" and in_article)
+    return bool(attributes) and tag not in ("html", "body", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _is_named(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    words = NOT_ARTICLES if tag == "article" else BOILERPLATE
-    return any(w.lower() in words for w in _WORDS.findall(names)) or bool(_HIDDEN.search(attributes))
+    words = {w.lower() for w in _WORDS.findall(names)} & (NOT_ARTICLES if tag == "article" else BOILERPLATE)
+    if in_article:
+        words.discard("header")
+    return bool(words)
 
 
-def _implied_ends(tag: str, stack: list[tuple[str, bool, bool]]) -> int:
+def _implied_ends(tag: str, stack: list[tuple[str, bool, int]]) -> int:
     """How many open elements an opening tag closes: a paragraph before a block, an item before the next."""
     if not stack:
         return 0
@@ -82,10 +105,10 @@ def _implied_ends(tag: str, stack: list[tuple[str, bool, bool]]) -> int:
     return int(tag == last and tag in ("li", "dt", "dd", "tr", "td", "th", "option"))
 
 
-def page_blocks(html: str) -> list[tuple[Block, bool]]:
-    """Visible blocks in page order, and whether each stands in an ``article`` or ``main`` element."""
-    blocks: list[tuple[Block, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in the article
+def _parse(html: str) -> tuple[list[Element], list[Block]]:
+    """All elements, each after the one around it, and the blocks of visible text in page order."""
+    elements, blocks = [Element("", 0)], []
+    stack: list[tuple[str, bool, int]] = []  # tag, skipped, place in elements
     state = {"open": None}
 
     def text(piece: str) -> None:
@@ -93,9 +116,10 @@ def page_blocks(html: str) -> list[tuple[Block, bool]]:
             return
         if state["open"] is None:
             path = "/".join(tag for tag, _, _ in stack if tag not in INLINE)
-            state["open"] = Block(path)
-            blocks.append((state["open"], bool(stack) and stack[-1][2]))
-        state["open"].parts.append(piece)
+            holder = next((place for tag, _, place in reversed(stack) if tag not in INLINE), 0)
+            state["open"] = Block(path, holder, elements[holder].article)
+            blocks.append(state["open"])
+        state["open"].parts.append((stack[-1][2] if stack else 0, piece))
 
     at = 0
     raw = None
@@ -122,17 +146,45 @@ def page_blocks(html: str) -> list[tuple[Block, bool]]:
             continue
         for _ in range(_implied_ends(tag, stack)):
             stack.pop()
-        above = stack[-1] if stack else ("", False, False)
-        inside = above[2] or tag in ("article", "main")
-        out = above[1] or _is_boilerplate(tag, match["attributes"])
+        _, skipped, above = stack[-1] if stack else ("", False, 0)
         if match["attributes"].rstrip().endswith("/") and tag not in INLINE:
             continue
-        stack.append((tag, out, inside))
+        in_article = elements[above].article
+        skipped = skipped or _is_skipped(tag, match["attributes"], in_article)
+        if not skipped:
+            elements.append(Element(tag, above, _is_named(tag, match["attributes"], in_article), in_article or tag in ("article", "main")))
+            above = len(elements) - 1
+        stack.append((tag, skipped, above))
         if tag in ("script", "style", "textarea", "title", "noscript", "iframe"):
             raw = re.compile(rf"</{tag}\s*>", re.IGNORECASE)
     if not raw:
         text(html[at:])
-    return blocks
+    return elements, blocks
+
+
+def _dropped(elements: list[Element]) -> list[bool]:
+    """For each element whether it stands in boilerplate by its name or that of an element around it."""
+    out = [False] * len(elements)
+    for i, e in enumerate(elements):
+        out[i] = e.named or out[e.above]
+    return out
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Blocks of visible text in page order, without those in boilerplate."""
+    return _page(html)[1]
+
+
+def _page(html: str) -> tuple[list[Element], list[Block]]:
+    elements, blocks = _parse(html)
+    out = _dropped(elements)
+    in_link = [False] * len(elements)
+    for i, e in enumerate(elements):
+        in_link[i] = e.tag == "a" or in_link[e.above]
+    for block in blocks:
+        block.text = _SPACE.sub(" ", unescape("".join(piece for place, piece in block.parts if not out[place]))).strip()
+        block.linked = sum(len(piece) for place, piece in block.parts if in_link[place] and not out[place])
+    return elements, [block for block in blocks if block.text]
 
 
 def path_scores(blocks: list[Block]) -> dict[str, float]:
@@ -152,15 +204,54 @@ def path_scores(blocks: list[Block]) -> dict[str, float]:
     return dict(zip(sums, fused / fused.max(), strict=True))
 
 
+def _region_blocks(elements: list[Element], blocks: list[Block], content: list[bool]) -> list[Block]:
+    """The blocks of the smallest region around all content outside ``article`` and ``main`` elements."""
+    count = [0] * len(elements)
+    places = [i for i, block in enumerate(blocks) if content[i] and not block.article]
+    for i in places:
+        count[blocks[i].element] += 1
+    for i in range(len(elements) - 1, 0, -1):
+        count[elements[i].above] += count[i]
+    region = max((i for i, e in enumerate(elements) if count[i] == len(places) and e.tag in REGIONS), default=0)
+    whole_page = elements[region].tag in ("", "html", "body")
+    inside, holder = [False] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements):
+        inside[i] = i == region or inside[e.above]
+        holder[i] = i if e.tag in REGIONS and e.tag != "td" else holder[e.above]
+
+    def stays(i: int, block: Block) -> bool:
+        between = places[0] < i < places[-1]
+        if not inside[block.element] or block.article and not between:
+            return False
+        if content[i] or elements[block.element].tag == "h1":
+            return True
+        # Lists of links are menus, and on a page without an element around its article so are parts without content.
+        return 2 * block.linked < len(block.text) and (between or not whole_page or count[holder[block.element]] > 0)
+
+    kept = [i for i, block in enumerate(blocks) if stays(i, block)]
+    titles = [i for i, block in enumerate(blocks) if elements[block.element].tag == "h1" and not block.article and 2 * block.linked < len(block.text)]
+    if not set(titles) & set(kept):
+        kept = [i for i in titles if i < places[0]][-1:] + kept
+    return [blocks[i] for i in kept]
+
+
 def main_text(html: str | None, least: float = KEPT_SHARE) -> str:
     """The article's text: blocks joined by a space, white space inside a block turned into one space; empty for null or no text."""
     if not html:
         return ""
-    blocks = [(block, inside) for block, inside in page_blocks(html) if block.text]
+    elements, blocks = _page(html)
     if not blocks:
         return ""
-    scores, marked = path_scores([block for block, _ in blocks]), any(inside for _, inside in blocks)
-    return " ".join(block.text for block, inside in blocks if scores[block.path] + (2 * inside - 1) * marked >= least)
+    scores = path_scores(blocks)
+    content = [scores[block.path] >= least for block in blocks]
+    weights = [0.0, 0.0]
+    for block, is_content in zip(blocks, content, strict=True):
+        weights[block.article] += is_content * scores[block.path] * len(block.text)
+    if ARTICLE_BONUS * weights[True] >= weights[False]:
+        kept = [block for block in blocks if block.article]
+    else:
+        kept = _region_blocks(elements, blocks, content)
+    return " ".join(block.text for block in kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
