@@ -9,7 +9,9 @@ times, or the element around the content outside them. Headings and short blocks
 region stay with it.
 
 Parts that HTML itself names as not being the article (navigation, footers, comment
-sections ...) are left out beforehand.
+sections ...) are left out beforehand. A class or id such as ``has-sidebar`` may also stand on the
+element around everything, so a name does not drop an element that holds the article or
+most of the text.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "header script style noscript template head title nav aside footer form button select option textarea input svg iframe object canvas menu dialog".split()
+    "header script style noscript template head title nav aside footer button select option textarea input svg iframe object canvas menu dialog".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stay within a line; all others end a block.
@@ -40,9 +42,13 @@ BOILERPLATE = frozenset(
 )
 #: The same for an ``article`` element, which may well mention its header or sidebar.
 NOT_ARTICLES = frozenset("ad ads advert advertisement comment comments promo promoted related replies sponsored".split())
+#: Names of reader comments. They read like an article, so their length does not speak against their name.
+THREADS = frozenset("comment comments disqus replies respond".split())
 KEPT_SHARE = 0.25
 #: How many times text in ``article`` and ``main`` elements counts against text outside them.
 ARTICLE_BONUS = 2.0
+#: Characters from which a block is more than a label or a link.
+PROSE_CHARS = 80
 #: Elements that can be the region of an article; others are parts of its text.
 REGIONS = frozenset("article body center div form html main section td".split())
 
@@ -59,12 +65,19 @@ _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 @dataclass(slots=True)
 class Element:
-    """An element of the page; ``above`` is the place of the one around it in the page's list."""
+    """An element of the page; ``above`` is the place of the one around it in the page's list.
+
+    ``named`` tells that its names mention boilerplate, ``itself`` that one begins so (``sidebar``, but not
+    ``has-sidebar``), ``thread`` that this one is for reader comments.
+    """
 
     tag: str
     above: int
     named: bool = False
+    itself: bool = False
+    thread: bool = False
     article: bool = False
+    size: int = 0
 
 
 @dataclass(slots=True)
@@ -85,14 +98,20 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(attributes) and tag not in ("html", "body", "main") and bool(_HIDDEN.search(attributes))
 
 
-def _is_named(tag: str, attributes: str, in_article: bool) -> bool:
+def _boilerplate_names(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """``named``, ``itself`` and ``thread`` of an element; a form counts as named."""
+    if tag == "form":
+        return True, False, False
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, False, False
     names = " ".join("".join(m) for m in _NAMES.findall(attributes))
     words = {w.lower() for w in _WORDS.findall(names)} & (NOT_ARTICLES if tag == "article" else BOILERPLATE)
     if in_article:
         words.discard("header")
-    return bool(words)
+    if not words:
+        return False, False, False
+    firsts = words & {first[0].lower() for name in names.split() if (first := _WORDS.search(name))}
+    return True, bool(firsts), bool(firsts & THREADS)
 
 
 def _implied_ends(tag: str, stack: list[tuple[str, bool, int]]) -> int:
@@ -152,7 +171,8 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
         in_article = elements[above].article
         skipped = skipped or _is_skipped(tag, match["attributes"], in_article)
         if not skipped:
-            elements.append(Element(tag, above, _is_named(tag, match["attributes"], in_article), in_article or tag in ("article", "main")))
+            names = _boilerplate_names(tag, match["attributes"], in_article)
+            elements.append(Element(tag, above, *names, in_article or tag in ("article", "main")))
             above = len(elements) - 1
         stack.append((tag, skipped, above))
         if tag in ("script", "style", "textarea", "title", "noscript", "iframe"):
@@ -162,11 +182,38 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def _dropped(elements: list[Element]) -> list[bool]:
+def _dropped(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """For each element whether it stands in boilerplate by its name or that of an element around it."""
-    out = [False] * len(elements)
+    if not any(e.named for e in elements):
+        return [False] * len(elements)
+    prose = [0] * len(elements)
+    for block in blocks:
+        length = 0
+        for place, piece in block.parts:
+            size = len(piece.strip())
+            elements[place].size += size
+            length += size
+        prose[block.element] += length >= PROSE_CHARS
+    open_prose, by_name = 0, [False] * len(elements)
     for i, e in enumerate(elements):
-        out[i] = e.named or out[e.above]
+        by_name[i] = e.named or by_name[e.above]
+        open_prose += 0 if by_name[i] else prose[i]
+    for e in reversed(elements[1:]):
+        elements[e.above].size += e.size
+    articles = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and not e.named]
+    largest = max((elements[i].size for i in articles), default=0)
+    holds = [False] * len(elements)
+    for i in articles:
+        if elements[i].size and elements[i].size >= KEPT_SHARE * largest:
+            holds[i] = True
+    for i in range(len(elements) - 1, 0, -1):
+        holds[elements[i].above] |= holds[i]
+    out = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        # An advertisement may be longer than a short article, and comments longer than any.
+        other = e.thread and open_prose or e.itself and largest and largest >= KEPT_SHARE * e.size
+        most = 2 * e.size > elements[0].size and not other
+        out[i] = out[e.above] or e.named and not holds[i] and not most
     return out
 
 
@@ -177,7 +224,7 @@ def page_blocks(html: str) -> list[Block]:
 
 def _page(html: str) -> tuple[list[Element], list[Block]]:
     elements, blocks = _parse(html)
-    out = _dropped(elements)
+    out = _dropped(elements, blocks)
     in_link = [False] * len(elements)
     for i, e in enumerate(elements):
         in_link[i] = e.tag == "a" or in_link[e.above]
