@@ -253,10 +253,23 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each group stays.
 
-    Ids are joined by their hash, which is never null, so that one shuffle of the rows serves
-    both the join and the removal of repeated ids.
+    Different texts under one id or without an id are different documents; rows with the same id
+    and text are one. A document's key is its id, or a hash of id and text where the id is null or
+    repeated. It is never null, so that one shuffle of the rows serves both the join and the
+    removal of repeated rows.
     """
-    key = F.xxhash64(F.col("doc_id").cast("long"))
-    kept = group_documents(docs, width, percent).where("kept").select(key.alias("_key")).distinct()
-    rows = docs.select(key.alias("_key"), F.struct(*docs.columns).alias("_row"))
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    repeated = docs.groupBy(doc_id.alias("_id")).agg(F.count("*").alias("_rows")).where("_id is not null and _rows > 1")
+    repeated = written(repeated.select("_id", F.lit(True).alias("_repeated")), "repeated-ids")
+
+    def keyed(column: Column) -> DataFrame:
+        # Rows without an id are spread by their own hash, so that a join by shuffle does not gather them.
+        own = F.xxhash64(doc_id, text)
+        rows = docs.select(F.coalesce(doc_id, own).alias("_id"), own.alias("_own"), doc_id.isNull().alias("_no_id"), column)
+        key = F.when(F.col("_no_id") | F.col("_repeated").isNotNull(), F.col("_own")).otherwise(F.col("_id"))
+        return rows.join(repeated, "_id", "left").withColumn("_key", key).drop("_id", "_own", "_no_id", "_repeated")
+
+    groups = group_documents(keyed(text.alias("text")).withColumnRenamed("_key", "doc_id"), width, percent)
+    kept = groups.where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    rows = keyed(F.struct(*docs.columns).alias("_row"))
     return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
