@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,20 +26,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-#: How much a word in a target's name says that its value is secret.
+#: How much a word in a target's name says that its value is secret; at least ``LEAST_SCORE``, or the word would never count.
 NAME_WEIGHTS = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
-    "token": 0.9, "apikey": 1.0, "key": 0.6, "auth": 0.6, "private": 0.7, "signature": 0.5, "cookie": 0.5, "session": 0.4,
+    "token": 0.9, "apikey": 1.0, "key": 0.6, "auth": 0.6, "private": 0.7, "signature": 0.5, "cookie": 0.5, "session": 0.5,
 }
 LEAST_SCORE = 0.5
 
 _BOUND = re.compile(
-    r"""(?::=|=>|(?<![=!<>])=(?!=)|(?<!:):(?!:))\s{0,8}
+    r"""(?::=|=>|(?<![=!<>])=(?!=)|(?<!:):(?!:))\s*+
         (?:(?P<quote>["'`])(?P<text>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)|(?P<bare>[A-Za-z0-9_+/.=\-]+))""",
     re.ASCII | re.VERBOSE,
 )
-_TARGET = re.compile(r"""([A-Za-z_][\w.\-]*)["'\]]*\s*\Z""", re.ASCII)
-_NAME_REACH = 100
+_BLANKS = " \t\n\r\f\v"
+_NAME_SIGNS = "0123456789.-"
+_NAME_CHARS = string.ascii_letters + "_" + _NAME_SIGNS
 _ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.\-]*)>(?P<text>[^<>\s]+)</(?P=name)>", re.ASCII)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
@@ -60,17 +62,26 @@ def randomness(text: str) -> float:
     return min(1.0, bits / 40)
 
 
+def _last_name(text: str) -> str:
+    """The name at the end of ``text``, before closing quotes or brackets and blanks; empty if there is none."""
+    text = text.rstrip(_BLANKS).rstrip("\"']")
+    return text[len(text.rstrip(_NAME_CHARS)) :].lstrip(_NAME_SIGNS)
+
+
 def literal_spans(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names of the same text."""
     if "=" not in text and ":" not in text and "</" not in text:
         return []
     bound: dict[str, tuple[str, int, int]] = {}
     found = set()
+    operator = 0  # a name never reaches back over the operator before it, so all text is looked at once
     for match in sorted([*_BOUND.finditer(text), *_ELEMENT.finditer(text)], key=lambda m: m.start()):
-        name = match if match.re is _ELEMENT else _TARGET.search(text[max(0, match.start() - _NAME_REACH) : match.start()])
-        if name is None:
+        if match.re is _ELEMENT:
+            name = match["name"]
+        else:
+            name, operator = _last_name(text[operator : match.start()]), match.start()
+        if not name:
             continue
-        name = name[1]
         part = "text" if match["text"] is not None else "bare"
         value = (match[part], match.start(part), match.end(part))
         if part == "bare" and _IDENTIFIER.fullmatch(value[0]) and value[0] in bound:
