@@ -5,7 +5,8 @@ other in both texts grow to maximal matches, found by their running hashes; the
 is marked first, and what other matches have left outside marked words is tried again.
 The tiles may stand in any order, so a document whose passages were moved around covers an
 item as well as a plain copy does. A document is contaminated by an item when its tiles
-cover at least ``COVERAGE`` of the item's words.
+cover at least ``COVERAGE`` of the item's words. An item with fewer words than a seed, such as
+"Yes", says nothing inside a longer text; it contaminates only a document that is that item as a whole.
 """
 
 from __future__ import annotations
@@ -98,6 +99,8 @@ def contaminated_rows(column: pa.Array, parts: list[Items], least: float = COVER
             runs, heads = ta.shingle_hashes(hashes, firsts, items.width)
             low = np.searchsorted(items.seeds, runs)
             hits = np.flatnonzero(np.append(items.seeds, np.uint64(0))[low] == runs)
+            if items.width < SEED_WORDS:
+                hits = hits[np.diff(firsts)[np.searchsorted(heads, hits, "right") - 1] == items.width]
             if not len(hits):
                 continue
             high = np.searchsorted(items.seeds, runs[hits], "right")
@@ -135,7 +138,8 @@ def contaminations(docs: DataFrame, benchmark: DataFrame, least: float = COVERAG
     """``doc_id``, ``item_id`` and ``coverage`` for every document and benchmark item it covers; clean documents have no row.
 
     Letters are compared in lower case and punctuation is ignored. Null or empty texts and
-    items match nothing. A repeated row gives its rows again.
+    items match nothing, and an item of fewer than ``SEED_WORDS`` words only a document of just
+    these words. A repeated row gives its rows again.
     """
     spark = docs.sparkSession
     kind = benchmark.schema["item_id"].dataType.simpleString()
