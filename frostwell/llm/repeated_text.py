@@ -1,18 +1,17 @@
-"""Repeated passages by longest previous factors.
+"""Repeated passages by fingerprints of all windows of ``length`` bytes.
 
-A position's longest previous factor is the longest string that starts there and also starts
-earlier in the corpus. In suffix order it is shared with the previous or the next smaller position,
-so sorting the suffixes finds all repeats. Only factors of ``length`` bytes or more matter
-here, which keeps the suffixes short and lets the corpus be cut up:
+A passage of ``length`` bytes or more stands elsewhere exactly if each of its windows does, so equal
+windows are all that must be found; how far a repeat goes on follows from its windows. The
+corpus is cut up so that only windows that may be equal meet:
 
 1. Of all strings of ``GRAM`` bytes inside a window of ``length`` bytes, the one with the least
-   hash is the window's anchor. Equal windows have equal anchors, so suffixes can only
-   share a long factor if their anchors are equal. Neighbouring windows with one anchor form
+   hash is the window's anchor. Equal windows have equal anchors, so only
+   windows with one anchor need comparing. Neighbouring windows with one anchor form
    a stretch, and most stretches end here because nobody shares their anchor.
 2. Stretches that are equal as a whole repeat in every window.
-3. The others, each distinct one once, meet by anchor with their bytes. Their suffixes are
-   sorted by their first ``length`` bytes (by fingerprint, so equal ones stand together, and
-   then by place in the corpus); a suffix with an equal one before it has a previous factor.
+3. The others, each distinct one once, meet by anchor with their bytes. Their windows are
+   sorted by fingerprint and then by place in the corpus, so that equal ones stand together and
+   all but the first have an equal one before them.
 """
 
 from __future__ import annotations
@@ -61,9 +60,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
 
 
 def repeated_windows(contexts: pa.Array, windows: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
-    """For every window start of every context, in order, whether it has a previous factor of ``length`` bytes.
+    """For every window start of every context, in order, whether an equal one of ``length`` bytes comes before it.
 
-    Contexts stand in corpus order. Without ``keep_first`` a factor that only comes later counts too.
+    Contexts stand in corpus order. Without ``keep_first`` one that only comes later counts too.
     """
     data, offsets = ta.text_rows(contexts)
     heads = np.concatenate(([0], np.cumsum(windows)))
