@@ -1,7 +1,7 @@
 """Token ids of a corpus in grammar-compressed shards with random access.
 
 Documents are encoded in ascending order of their ids and packed into shards. In each shard
-frequent neighbouring ids are replaced by nonterminals, round after round (Re-Pair). A
+frequent neighbouring ids are replaced by nonterminals until none are left (Re-Pair). A
 pair never spans two documents, so a document is a slice of the shard's sequence; the rules'
 expansion lengths tell where any token range of it starts without expanding the rest.
 
@@ -37,7 +37,6 @@ from frostwell.session import fresh_path
 
 END_ID = 2
 SHARD_TOKENS = 1 << 20
-ROUNDS = 4
 PAIRS_A_ROUND = 4096
 LEAST_COUNT = 64
 
@@ -154,9 +153,9 @@ def _encoder(path: str) -> PieceEncoder:
 
 
 def replace_pairs(
-    ids: np.ndarray, heads: np.ndarray, base: int, rounds: int = ROUNDS, width: int = PAIRS_A_ROUND, least: int = LEAST_COUNT
+    ids: np.ndarray, heads: np.ndarray, base: int, width: int = PAIRS_A_ROUND, least: int = LEAST_COUNT
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(symbols, heads, rules, lengths) after at most ``rounds`` rounds of pair replacement.
+    """(symbols, heads, rules, lengths) after rounds of pair replacement, until no pair is frequent.
 
     A round replaces the ``width`` most frequent pairs that stand at least ``least`` times;
     where such pairs overlap, every other one from the left is taken.
@@ -164,7 +163,7 @@ def replace_pairs(
     symbols, closes = ids.astype(np.uint64), np.zeros(len(ids), bool)
     closes[heads[1:] - 1] = True
     rules, lengths = np.zeros((0, 2), np.uint64), np.zeros(0, np.uint64)
-    for _ in range(rounds):
+    while True:
         keys = symbols[:-1] << np.uint64(32) | symbols[1:]
         bucket = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
         bucket = bucket.astype(np.int64)
