@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostwell.llm import decontamination, host_quality, mixture, near_duplicates, page_text, repeated_text, secrets, token_shards, toxicity
+from frostwell.llm import (
+    chat_format,
+    decontamination,
+    host_quality,
+    mixture,
+    near_duplicates,
+    page_text,
+    repeated_text,
+    secrets,
+    source_divergence,
+    token_shards,
+    toxicity,
+    whitening,
+)
 from frostwell.llm.samples import held_out
+from frostwell.session import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +96,85 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that stand more than once in the corpus."""
     left = repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms each source uses more than its language."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the eight components of largest variance, each scaled to variance one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector"))
+    vectors = written(whitening.usable_vectors(vectors, "vector"), "fixed-vectors")
+    model = whitening.fit_whitening(vectors, "vector", components=8)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    found = whitening.whiten(vectors, "vec_id", "vector", model)
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+class _ChatDigest:
+    """Running digests of one conversation."""
+
+    def __init__(self) -> None:
+        self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
+        self.n_turns = self.loss_chars = self.chars = 0
+
+    def add(self, text: str, loss: list[dict], template: chat_format.Template) -> None:
+        for role, said in template.turns(text):
+            self.turns.update(f"{role}\n{said}\n".encode())
+            self.n_turns += 1
+        for span in loss:
+            learned = template.unescape(text[span["start"] : span["end"]])
+            self.loss.update(learned.encode())
+            self.loss_chars += len(learned)
+        self.chars += len(text)
+
+    def row(self, conv_id: object) -> dict:
+        digests = {"turns_sha256": self.turns.hexdigest(), "loss_chars": self.loss_chars, "loss_sha256": self.loss.hexdigest()}
+        return {"conv_id": conv_id, "n_turns": self.n_turns, **digests, "formatted_chars": self.chars}
+
+
+def chat_digests(turns: DataFrame, template: chat_format.Template = chat_format.Template()) -> DataFrame:
+    """Format the turns, write them, and read every conversation back from the written text and its loss mask.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of every turn; ``loss_sha256`` and
+    ``loss_chars`` the masked text without its escapes. A long conversation's parts are
+    read one after the other.
+    """
+    formatted = written(chat_format.format_conversations(turns, template), "formatted-chats")
+    rows = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").select("conv_id", "text", "loss")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state = None, None
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if state is None or row["conv_id"] != current:
+                    if state is not None:
+                        done.append(state.row(current))
+                    current, state = row["conv_id"], _ChatDigest()
+                state.add(row["text"], row["loss"], template)
+            if done:
+                yield pa.RecordBatch.from_pylist(done)
+        if state is not None:
+            yield pa.RecordBatch.from_pylist([state.row(current)])
+
+    kind = formatted.schema["conv_id"].dataType.simpleString()
+    return rows.mapInArrow(
+        read, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
