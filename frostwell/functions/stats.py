@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 
 def two_sided_t_p(t: Column, dof: Column) -> Column:
-    """Two-sided Student-t tail probability; null for null input."""
+    """Two-sided Student-t tail probability; null for null input.  A failed evaluation fails the job."""
     x = dof / (dof + t * t)
-    return F.try_reflect(
+    tail = F.reflect(
         F.lit("org.apache.commons.math3.special.Beta"),
         F.lit("regularizedBeta"),
         x.cast("double"),
         (dof / F.lit(2.0)).cast("double"),
         F.lit(0.5),
-    ).cast("double")
+    )
+    return F.when(t.isNotNull() & dof.isNotNull(), tail).cast("double")
 
 
 def welch_columns(n_a: Column, mean_a: Column, var_a: Column,

@@ -70,3 +70,30 @@ def change_range(df: DataFrame, col: str = "change_sum") -> DataFrame:
         "min_change", "max_change", rng.alias("range"),
         F.abs(F.try_divide(F.col("min_change"), rng)).alias("zero_position"),
     )
+
+
+def site_day_sums(readings: DataFrame) -> DataFrame:
+    """Counts, temperature sum and extremes per site and GMT day, in a form that :func:`merge_site_days` can add up.
+
+    Each row of ``readings`` counts, so repeated ones must be gone.  Temperatures are summed to ten decimals.
+    """
+    temp = F.col("temp_f")
+    return readings.groupBy("site", F.to_date("observed_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count(temp).alias("n_temps"),
+        F.sum(temp.try_cast("decimal(28,10)")).alias("sum_temp"), F.min(temp).alias("min_temp_f"), F.max(temp).alias("max_temp_f"),
+        F.min("wind_chill_f").alias("min_wind_chill_f"), F.max("wind_gusts_mph").alias("max_wind_gusts_mph"))
+
+
+def merge_site_days(days: DataFrame) -> DataFrame:
+    """One row per site and day from several of :func:`site_day_sums`."""
+    totals = [F.sum(c).cast(days.schema[c].dataType).alias(c) for c in ("n_readings", "n_temps", "sum_temp")]
+    lowest = [F.min(c).alias(c) for c in ("min_temp_f", "min_wind_chill_f")]
+    highest = [F.max(c).alias(c) for c in ("max_temp_f", "max_wind_gusts_mph")]
+    return days.groupBy("site", "date").agg(*totals, *lowest, *highest)
+
+
+def site_day_weather(days: DataFrame) -> DataFrame:
+    """The daily weather of a site: ``n_readings``, lowest, mean and highest temperature, wind chill and gusts."""
+    mean = F.try_divide(F.col("sum_temp").cast("double"), F.col("n_temps"))
+    return days.select("site", "date", "n_readings", "min_temp_f", mean.alias("mean_temp_f"), "max_temp_f",
+                       "min_wind_chill_f", "max_wind_gusts_mph")

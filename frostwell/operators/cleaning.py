@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import as_date, in_months, parse_month_day_year
 from frostwell.functions.text import decimal_or_null, normalize_api, strip_trailing
 
 
-def project(df: DataFrame, cols: Iterable[str], renames: Mapping[str, str] | None = None,
-            constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Selects ``cols``, renames some of them and adds constant columns."""
-    renames = dict(renames or {})
-    out = [F.col(c).alias(renames.get(c, c)) for c in cols]
-    out += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
-    return df.select(*out)
-
-
 def normalize_headers(df: DataFrame, strip_chars: str = "", remove: Iterable[str] = ()) -> DataFrame:
     """Lower-cases names, turns spaces into ``_``, strips trailing characters of
     the set ``strip_chars`` and removes the given substrings.
@@ -113,11 +104,6 @@ def producing_days(df: DataFrame, col: str = "gas") -> DataFrame:
     return df.where(~F.col(col).eqNullSafe(F.lit(0.0)))
 
 
-def strip_flags(df: DataFrame, cols: Iterable[str], chars: str = "s") -> DataFrame:
-    """Removes trailing quality-flag characters from the named text columns."""
-    return df.withColumns({c: strip_trailing(c, chars) for c in cols})
-
-
 def replace_sentinels(df: DataFrame, col: str, mapping: Mapping[str, str | None],
                       substring: bool = False) -> DataFrame:
     """Whole-value (or substring) replacement; a ``None`` target means null."""
@@ -152,15 +138,3 @@ def parse_dates(df: DataFrame, col: str, fmt: str, to_day: bool = True, out: str
     """Parses text to a zone-less timestamp, optionally floored to its day."""
     ts = F.to_timestamp_ntz(F.col(col), F.lit(fmt))
     return df.withColumn(out or col, F.to_date(ts) if to_day else ts)
-
-
-def null_nan(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """NaN -> null, so that comparisons like ``<= 32`` treat it as missing."""
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
-
-
-def conditions_all(conds: Iterable[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out

@@ -29,6 +29,34 @@ def rank_changes(df: DataFrame, col: str, tiebreak: Sequence[str] = ("well_id",)
             .select(*df.columns, (F.col("_start") + F.col("_place")).cast("long").alias(out)))
 
 
+def false_discovery_rates(tests: DataFrame, group: str, p: str, out: str = "q_value") -> DataFrame:
+    """Adds the Benjamini-Hochberg adjusted p-value of each row among the non-null ones of its ``group``.
+
+    It is the least of ``m * p / k`` over all p-values that are at least the row's own, with ``k`` rows up to
+    that value and ``m`` in the group; null for a null p-value.
+
+    Distinct p-values are dealt into ranges of their order.  Counts of the ranges before and least ratios of
+    the ranges after a row's own complete what it sees in its range, so no task holds a whole group.
+    """
+    levels = tests.where(F.col(p).isNotNull()).groupBy(F.col(group).alias("_group"), F.col(p).alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    levels = written(levels.repartitionByRange("_group", "_p").withColumn("_range", F.spark_partition_id()), "p-values")
+    whole = Window.partitionBy("_group")
+    others = whole.orderBy("_range")
+    own = Window.partitionBy("_group", "_range").orderBy("_p")
+    starts = levels.groupBy("_group", "_range").agg(F.sum("_n").alias("_rows")).select(
+        "_group", "_range", F.sum("_rows").over(whole).alias("_m"), (F.sum("_rows").over(others) - F.col("_rows")).alias("_start"))
+    up_to = F.col("_start") + F.sum("_n").over(own)
+    ratios = levels.join(starts, ["_group", "_range"]).withColumn("_ratio", F.col("_m") * F.col("_p") / up_to)
+    ratios = written(ratios.select("_group", "_range", "_p", "_ratio"), "p-value-ratios")
+    later = ratios.groupBy("_group", "_range").agg(F.min("_ratio").alias("_least")).select(
+        "_group", "_range", F.min("_least").over(others.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    following = F.min("_ratio").over(Window.partitionBy("_group", "_range").orderBy(F.desc("_p")))
+    rates = ratios.join(later, ["_group", "_range"]).select(
+        "_group", "_p", F.greatest("_p", F.least(following, "_later")).alias(out))
+    return (tests.join(rates, (F.col(group) == F.col("_group")) & (F.col(p) == F.col("_p")), "left")
+            .select(*tests.columns, out))
+
+
 def flag_minimum(df: DataFrame, col: str, name: str, out: str = "worst") -> DataFrame:
     """``out`` is true only on the row with the smallest non-null ``col``; ties go to the
     smallest ``name``.

@@ -161,6 +161,13 @@ def fit_decline_curve(monthly: DataFrame, keys: Sequence[str] = ("well_id",),
     return out.withColumn("fitted", F.col("intercept") + F.col("slope") * lx)
 
 
+def decline_coefficients(index: Column, value: Column) -> tuple[Column, Column]:
+    """Aggregates for the curve of :func:`fit_decline_curve`: its intercept and slope over a group's months."""
+    x = F.ln(F.when(index > 0, index.cast("double")))
+    slope, intercept = _line_coefficients(x, value)
+    return F.coalesce(intercept, F.avg(F.when(x.isNotNull(), value))), F.coalesce(slope, F.lit(0.0))
+
+
 def join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner",
                  spread: int = 32) -> DataFrame:
     """Rows joined to the one ``summary`` row of their key, each key's rows spread over ``spread`` parts.

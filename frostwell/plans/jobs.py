@@ -15,6 +15,8 @@ from frostwell.operators.cleaning import roster_as_of as _roster_as_of
 from frostwell.operators.joins import production_star_join as _star
 from frostwell.operators.joins import well_history as _well_history
 from frostwell.plans import field as fd
+from frostwell.plans import fleet as fl
+from frostwell.plans import local_weather as lw
 from frostwell.plans import modeling as md
 from frostwell.plans import sites as st
 from frostwell.plans import winterization as wz
@@ -22,6 +24,7 @@ from frostwell.session import fresh_path, written
 from frostwell.sources import sinks
 from frostwell.sources.tables import Tables
 from frostwell.streaming import production_upsert as up
+from frostwell.streaming import site_days as sd
 
 
 # --- winterization study -------------------------------------------------
@@ -211,6 +214,37 @@ def significant_wells(spark: SparkSession, folder: str) -> DataFrame:
     return names
 
 
+def winterization_discoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The study's tests, corrected for the number of wells tested."""
+    return fl.winterization_discoveries(_study_table(spark, folder))
+
+
+def _fleet(t: Tables) -> tuple[DataFrame, ...]:
+    return t.well_daily, t.well_header, t.facility, t.well_roster, _station_daily(t)
+
+
+def winterization_control_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Freezing-day change of winterized wells against that of wells not yet winterized."""
+    return fl.control_study(*_fleet(Tables(spark, folder)))
+
+
+def winterization_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Wells off the roster, ranked by the gas they lose on freezing days."""
+    return fl.winterization_candidates(*_fleet(Tables(spark, folder)))
+
+
+def winterization_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Freezing-day gas that winterization saved, per well since its own start."""
+    return fl.winterization_savings(*_fleet(Tables(spark, folder)))
+
+
+def roster_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster well: tested by the study, or the first reason why not."""
+    t = Tables(spark, folder)
+    production = wz.winterized_production(t.well_daily, t.well_header, t.facility, t.well_roster)
+    return fl.roster_reconciliation(production, cold_day_test(spark, folder), t.well_header, t.facility, t.well_roster)
+
+
 # --- field daily series --------------------------------------------------
 
 def _daily(t: Tables) -> DataFrame:
@@ -406,17 +440,27 @@ def year_over_year_test_daily(spark: SparkSession, folder: str) -> DataFrame:
     return st.year_over_year_test(_history(Tables(spark, folder)))
 
 
-# --- streaming merge of production loads ---------------------------------
+# --- weather at every well -----------------------------------------------
+
+def local_weather_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Production of every well with the daily weather of its nearest site."""
+    t = Tables(spark, folder)
+    return lw.local_weather_panel(t.well_daily, t.well_header, t.site_weather)
+
+
+# --- tables kept up to date by streams -----------------------------------
 
 def production_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the production loads through the keyed merge and returns the merged table."""
     table = fresh_path(spark, "production_current")
-    path = f"{folder.rstrip('/')}/well_daily.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/well_daily.parquet"):
-        source, glob = folder.rstrip("/"), "well_daily.parquet"
-    else:
-        source, glob = path, None
-    query = up.start_upsert(spark, source, table, fresh_path(spark, "upsert_checkpoint"), path_glob=glob)
-    query.awaitTermination()
+    source = f"{folder.rstrip('/')}/well_daily.parquet"
+    up.start_upsert(spark, source, table, fresh_path(spark, "upsert_checkpoint")).awaitTermination()
     return up.read_current(spark, table)
+
+
+def site_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the site readings into the stored daily weather and returns it."""
+    table = fresh_path(spark, "site_days")
+    source = f"{folder.rstrip('/')}/site_weather.parquet"
+    sd.start_site_days(spark, source, table, fresh_path(spark, "site_days_checkpoint")).awaitTermination()
+    return sd.read_site_days(spark, table)

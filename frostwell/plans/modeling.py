@@ -52,13 +52,16 @@ def production_model_linear(spark: SparkSession, model_rows: DataFrame,
     the fit on all rows, and a one-row table with the R² of a fit on the
     training rows scored on the held-out rows.  One moment aggregate grouped
     by ``is_test`` serves both fits: all rows' moments are the sum of the
-    two groups'.
+    two groups'.  Without rows there are no coefficients, and the score is null.
     """
     split = split if split is not None else model_holdout_split(model_rows)
     rows = model_rows.join(split, "date", "inner")
     groups = collect_moments(rows, PREDICTORS, LABEL, keys=("is_test",))
     train, test = groups.get((False,)), groups.get((True,))
     parts = [m for m in (train, test) if m is not None]
+    if not parts:
+        score = spark.createDataFrame([("linear", 0, None)], "model string, n_test long, r2 double")
+        return spark.createDataFrame([], "term string, coefficient double"), score
     full = LinearFit(list(PREDICTORS), *solve_least_squares(parts[0].combine(parts[1])
                                                             if len(parts) == 2 else parts[0]))
     if train is not None:

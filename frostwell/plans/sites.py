@@ -17,6 +17,7 @@ from frostwell.functions.dates import in_period
 from frostwell.functions.text import format_number
 from frostwell.operators.joins import link_hourly_weather as _link
 from frostwell.operators.stats import correlation_listwise, listwise_rows, standardize, welch_test
+from frostwell.session import written
 from frostwell.sources.files import site_file_scan
 from frostwell.sources.schemas import SITE_MEASURES
 
@@ -98,9 +99,12 @@ def site_correlation(linked_hourly: DataFrame, start=COMPARED_FROM, end=None) ->
 
 
 def site_standardized_measures(linked_hourly: DataFrame, start=COMPARED_FROM, end=None) -> DataFrame:
-    """Per well, z-scores of each remaining measure over the complete rows, in long form."""
+    """Per well, z-scores of each remaining measure over the complete rows, in long form.
+
+    The complete rows are written once, for their statistics and for their scores.
+    """
     rows, _ = listwise_rows(comparison_rows(linked_hourly, start, end), SITE_CORRELATION_MEASURES, ["api"])
-    rows = rows.select("api", "observed_at", *SITE_CORRELATION_MEASURES)
+    rows = written(rows.select("api", "observed_at", *SITE_CORRELATION_MEASURES), "complete_rows")
     z = standardize(rows, SITE_CORRELATION_MEASURES, ["api"], suffix="__z")
     long = z.select("api", "observed_at", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"),

@@ -95,3 +95,9 @@ FROM tested"""
 
 YEAR_OVER_YEAR_TEST_SQL = f"WITH {_LINK},\n{_yoy('link_hourly_weather')}"
 YEAR_OVER_YEAR_TEST_DAILY_SQL = f"WITH {_HISTORY},\n{_yoy('well_history')}"
+
+SITE_DAILY_WEATHER_SQL = """
+SELECT site, CAST(observed_at AS DATE) AS date, count(*) AS n_readings, min(temp_f) AS min_temp_f, avg(temp_f) AS mean_temp_f,
+       max(temp_f) AS max_temp_f, min(wind_chill_f) AS min_wind_chill_f, max(wind_gusts_mph) AS max_wind_gusts_mph
+FROM (SELECT DISTINCT ON (site, observed_at) * FROM site_weather)
+GROUP BY ALL"""

@@ -10,7 +10,7 @@ are bounded by the calendar.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +66,6 @@ class StudyPeriods:
     origin: str = "2015-01"
     nulls: str = "propagate"
 
-    def with_cutoff(self, cutoff: dt.date) -> "StudyPeriods":
-        return replace(self, cutoff=cutoff)
-
 
 DEFAULT = StudyPeriods()
 EARLY = StudyPeriods(cutoff=dt.date(2018, 1, 1))
@@ -366,7 +363,8 @@ def test_report_records(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     """One text record per well and test: the well, t, two-sided p, hand-computed t.
 
     Four lines, then ``Significant p-value!`` when p is at most ``alpha``,
-    then a blank line.  Null numbers print as ``nan``.
+    then two line ends: one blank line after the verdict, two without it.
+    Null numbers print as ``nan``.
     """
     sig = F.coalesce(F.col("p_two_sided") <= F.lit(alpha), F.lit(False))
     record = F.concat(
@@ -375,8 +373,8 @@ def test_report_records(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
         F.lit("Resulting t-value: "), format_number("t"), F.lit("\n"),
         F.lit("and p-value: "), format_number("p_two_sided"), F.lit("\n"),
         F.lit("and calculated t: "), format_number("t_cal"), F.lit("\n"),
-        F.when(sig, F.lit("Significant p-value!\n")).otherwise(F.lit("")),
-        F.lit("\n"),
+        F.when(sig, F.lit("Significant p-value!")).otherwise(F.lit("")),
+        F.lit("\n\n"),
     )
     return tests.select("test_name", "well_id", record.alias("record"))
 

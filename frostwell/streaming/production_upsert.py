@@ -12,47 +12,29 @@ associative, commutative and idempotent, so the table is the same whatever
 the batch boundaries, the arrival order, or how often a batch is replayed
 after a failure.
 
-The table is stored by month, one row per key.  A batch rewrites only the
-months it has loads for, as a new version beside the old one, and then adds a
-row per month to the list of commits.  Readers take each month's last
-committed version, so they never see half a batch.
+The table is stored by month, one row per key, see
+:mod:`frostwell.streaming.versions`.  A batch rewrites only the months it has
+loads for.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostwell.operators.joins import current_production
 from frostwell.sources.schemas import PRODUCTION_MEASURES, TABLE_SCHEMAS
+from frostwell.streaming import versions
+from frostwell.streaming.source import start_merge, table_stream
 
-KEY = ["well_key", "date"]
 OUTPUT = ["well_key", "date", *PRODUCTION_MEASURES, "loaded_at"]
 
 
-COMMITS = "batch_id long, month string, version string"
-
-
-def _commits(spark: SparkSession, table_path: str) -> str:
-    """The folder that lists the committed versions; made empty if there is none yet."""
-    path = f"{table_path}/commits"
-    spark.createDataFrame([], COMMITS).write.mode("ignore").parquet(path)
-    return path
-
-
 def _stored(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
-    """Rows of the last committed version of each month, or of the given months."""
-    commits = spark.read.schema(COMMITS).parquet(_commits(spark, table_path))
-    if months is not None:
-        commits = commits.where(F.col("month").isin(months))
-    last = commits.groupBy("month").agg(F.max_by("version", F.struct("batch_id", "version")).alias("version"))
-    # One path for each month of production.
-    paths = [f"{table_path}/{r.version}/month={r.month}" for r in last.collect()]
-    schema = TABLE_SCHEMAS["well_daily"]
-    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return rows.select(*OUTPUT)
+    """Rows of the current version of each month, or of the given months."""
+    current = versions.month_versions(spark, table_path, months)
+    paths = [f"{table_path}/{found[-1]}/month={month}" for month, found in current.items()]
+    return versions.read_months(spark, paths, TABLE_SCHEMAS["well_daily"]).select(*OUTPUT)
 
 
 def merge_batch(table_path: str):
@@ -64,34 +46,23 @@ def merge_batch(table_path: str):
         months = [r.month for r in batch.select(month.alias("month")).distinct().collect()]
         if not months:
             return
-        version = f"version-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        version = versions.new_version()
         merged = current_production(batch.select(*OUTPUT).union(_stored(spark, table_path, months)))
         merged.select(*OUTPUT, month.alias("month")).write.partitionBy("month").parquet(f"{table_path}/{version}")
-        done = spark.createDataFrame([(batch_id, m, version) for m in months], COMMITS)
-        done.coalesce(1).write.mode("append").parquet(_commits(spark, table_path))
+        versions.commit(spark, table_path, version, dict.fromkeys(months, True))
 
     return merge
 
 
 def start_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                 path_glob: str | None = None, max_files_per_trigger: int | None = None,
-                 available_now: bool = True):
+                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Starts the streaming merge of production loads under ``source`` into ``table_path``.
 
     ``checkpoint`` holds the stream's progress; restarting with the same
     checkpoint resumes after the last committed batch.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS["well_daily"])
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    loads = reader.parquet(source)
-    writer = loads.writeStream.foreachBatch(merge_batch(table_path)).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    loads = table_stream(spark, source, TABLE_SCHEMAS["well_daily"], max_files_per_trigger)
+    return start_merge(loads, merge_batch(table_path), checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:

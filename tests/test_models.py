@@ -139,3 +139,11 @@ def test_fit_merges_partials_across_tasks(spark):
     assert np.allclose(total.mean, np.append(x.mean(axis=0), y.mean()), rtol=1e-12)
     centred = np.hstack([x, y[:, None]]) - np.append(x.mean(axis=0), y.mean())
     assert np.allclose(total.s, centred.T @ centred, rtol=1e-8)
+
+
+def test_linear_model_without_rows(spark):
+    from frostwell.plans import modeling
+
+    schema = ", ".join(["date date", f"{modeling.LABEL} double", *(f"{c} double" for c in modeling.PREDICTORS)])
+    coefficients, score = modeling.production_model_linear(spark, spark.createDataFrame([], schema))
+    assert coefficients.collect() == [] and score.first().r2 is None

@@ -20,10 +20,10 @@ def _formatted(df) -> str:
 
 def test_no_python_udfs(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    for name in ["cold_day_test", "cold_spell_test", "facility_impact", "site_correlation",
+    for name in ["cold_day_test", "cold_spell_test", "facility_impact", "winterization_candidates",
                  "winter_correlation", "feature_density", "field_daily_table"]:
         plan = _plan(getattr(jobs, name)(spark, folder))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert not any(op in plan for op in ("EvalPython", "MapInPandas", "MapInArrow", "PythonUDF")), name
 
 
 def test_scan_prunes_columns(spark, data_dir):

@@ -5,12 +5,12 @@ import os
 import pytest
 
 import oracle
-from frostwell.plans import field_sql, jobs, sites_sql, winterization_sql
+from frostwell.plans import field_sql, fleet_sql, jobs, sites_sql, winterization_sql
 
 CASES = sorted(
     (name[:-4].lower(), getattr(mod, name))
-    for mod in (winterization_sql, field_sql, sites_sql)
-    for name in dir(mod) if name.endswith("_SQL")
+    for mod in (winterization_sql, field_sql, sites_sql, fleet_sql)
+    for name in dir(mod) if name.endswith("_SQL") and not (mod is fleet_sql and hasattr(sites_sql, name))
 )
 
 # Dirty copy of the tables (nulls, repeated rows and keys) beside the scale folders.
@@ -41,7 +41,9 @@ def test_matches_reference_on_dirty_tables(spark, data_dir, odd_con, name, sql):
 
 
 FLAGSHIP = ["cold_day_test", "cold_spell_test", "facility_impact", "site_correlation",
-            "winter_correlation", "field_feature_table"]
+            "winter_correlation", "field_feature_table", "site_daily_weather", "local_weather_panel",
+            "winterization_discoveries", "winterization_control_study", "winterization_candidates",
+            "winterization_savings", "roster_reconciliation"]
 
 
 @pytest.mark.parametrize("name", FLAGSHIP)

@@ -52,7 +52,8 @@ def test_record_format(spark):
     recs = {r.well_id: r.record for r in winterization.test_report_records(tests).collect()}
     assert recs[7] == ("Results for WellFlac: 7 (W)\nResulting t-value: 2.0\nand p-value: 0.04\n"
                        "and calculated t: -2.0\nSignificant p-value!\n\n")
-    assert recs[8].endswith("and calculated t: -1.0\n\n")
+    assert recs[8] == ("Results for WellFlac: 8 (V)\nResulting t-value: 1.0\nand p-value: 0.5\n"
+                       "and calculated t: -1.0\n\n\n")
 
 
 def test_significant_wells_text(spark, scratch):
@@ -147,12 +148,20 @@ def test_year_over_year_report_job_covers_every_tested_well(spark, data_dir):
     assert records.select("api").distinct().count() == tests.select("api").distinct().count()
 
 
-def test_written_report_has_one_blank_line_after_each_record(spark, scratch):
-    # Invented records, each ending with its blank line.
-    records = spark.createDataFrame([("cold", "first\nline\n\n"), ("cold", "second\n\n")], "test_name string, record string")
-    sinks.write_test_reports(records.coalesce(1), os.path.join(scratch, "reports"))
-    lines = [r.value for r in spark.read.text(os.path.join(scratch, "reports")).collect()]
-    assert lines == ["first", "line", "", "second", ""]
+def test_written_report_is_its_records_byte_for_byte(spark, scratch):
+    # Made-up results with and without a significant p-value.
+    tests = spark.createDataFrame([("cold", i, "W\u00e9ll", 2.0, p, -2.0) for i, p in enumerate([0.01, 0.5, None])],
+                                  "test_name string, well_id long, well_name string, t double, p_two_sided double, t_cal double")
+    records = winterization.test_report_records(tests.coalesce(1))
+    root = os.path.join(scratch, "reports")
+    sinks.write_test_reports(records, root)
+    found = b""
+    for folder, _, names in sorted(os.walk(root)):
+        for name in sorted(names):
+            if name.startswith("part-"):
+                with open(os.path.join(folder, name), "rb") as file:
+                    found += file.read()
+    assert found == "".join(r.record for r in records.orderBy("well_id").collect()).encode()
 
 
 def test_feature_table_keeps_blanks_around_text(spark, scratch):
