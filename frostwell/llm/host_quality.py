@@ -131,31 +131,35 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RAT
     return hosts.withColumn("host_rate", shrunk).withColumn("host_kept", F.col("host_rate") <= max_rate)
 
 
+def _packed(docs: DataFrame, columns: list[str], host: str, text: str) -> DataFrame:
+    """``docs`` with the given columns as one, so that their names can't meet those of working columns."""
+    return docs.select(F.struct(*columns).alias("_row"), F.col(host).alias("_host"), F.col(text).alias("_text"))
+
+
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """``docs`` without its text, with the measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     ``kept`` is false for documents that fail the base rule and for documents of rejected
-    hosts. Repeated rows are judged alike and each stays a row; an empty table gives none.
+    hosts. Repeated rows are judged alike and each stays a row; an empty table gives none. Columns
+    of ``docs`` with the names of the added ones are replaced.
     """
     columns = [c for c in docs.columns if c not in (text, "base_failed", "host_rate", "kept", *MEASURES)]
-    measured = text_measures(docs, text).select(*columns, *MEASURES).withColumn("base_failed", base_failure())
-    measured = written(measured, "text-measures")
-    hosts = host_verdicts(measured, host, max_rate).select(F.col("host").alias("_host"), "host_rate", "host_kept")
-    return (
-        measured.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))
-        .drop("_host", "host_kept")
+    measured = text_measures(_packed(docs, columns, host, text), "_text").select("_row", "_host", *MEASURES)
+    measured = written(measured.withColumn("base_failed", base_failure()), "text-measures")
+    hosts = host_verdicts(measured, "_host", max_rate).select("host", "host_rate", "host_kept")
+    return measured.join(hosts, F.col("_host").eqNullSafe(F.col("host")), "left").select(
+        "_row.*", *MEASURES, "base_failed", "host_rate", (~F.col("base_failed") & F.col("host_kept")).alias("kept")
     )
 
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_documents`` keeps.
 
-    The rows are written once with their measures, so that the verdict needs neither a
-    second measurement nor a join of the texts.
+    Texts are measured twice, for their hosts' verdicts and for their own, so that no row is
+    written or shuffled.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(host).alias("_host"), F.col(text).alias("_text"))
-    measured = written(text_measures(rows, "_text").drop("_text"), "measured-rows")
-    rejected = host_verdicts(measured, "_host", max_rate).where(~F.col("host_kept")).select("host")
-    passed = measured.where(~base_failure())
-    return passed.join(rejected, F.col("_host").eqNullSafe(F.col("host")), "left_anti").select("_row.*")
+    rows = _packed(docs, docs.columns, host, text)
+    rejected = host_verdicts(text_measures(rows, "_text").select("_host", *MEASURES), "_host", max_rate).where(~F.col("host_kept"))
+    # As a generator the rule runs once for each row; a filter would repeat its steps for every mention.
+    passed = text_measures(rows, "_text").select("_host", F.explode(F.when(~base_failure(), F.array("_row"))).alias("_row"))
+    return passed.join(rejected.select("host"), F.col("_host").eqNullSafe(F.col("host")), "left_anti").select("_row.*")
