@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from frostwell.llm import text_arrays as ta
 from frostwell.llm.components import connected_components
+from frostwell.llm.row_marks import split_marked
 from frostwell.session import written
 
 COORDINATES = 64
@@ -35,8 +36,6 @@ PREFIX = 10
 LEVELS = 3
 LONG_LIST = 4000
 CLUSTER_ROWS = 4000
-#: Size of the bitmap that keeps texts outside all clusters from being shuffled; 2 MB in at most 262,144 rows.
-MEMBER_BITS = 1 << 24
 
 _FACTORS = np.random.Generator(np.random.PCG64(64)).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -201,23 +200,6 @@ def _candidate_links(lists: DataFrame, signed: DataFrame) -> DataFrame:
         lists = lists.where(is_long).join(posts, "doc_id").select("doc_id", split.alias("list"))
 
 
-def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``doc_id`` may be one of ``ids.node``, by a bitmap of hashed ids.
-
-    The bitmap has ``MEMBER_BITS`` bits whatever the number of ids, so it can be sent to every
-    task. Rows that only share a bit pass too; the join that follows drops them.
-    """
-
-    def bit(column: str) -> tuple[Column, Column]:
-        place = f"pmod(xxhash64({column}), {MEMBER_BITS})"
-        return F.expr(f"cast({place} div 64 as int)"), F.expr(f"shiftleft(1L, cast({place} % 64 as int))")
-
-    slot, mask = bit("node")
-    bitmap = ids.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_bits"))
-    slot, mask = bit("doc_id")
-    return texts.join(F.broadcast(bitmap), slot == F.col("_slot")).where(F.col("_bits").bitwiseAND(mask) != 0).select(*texts.columns)
-
-
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -237,7 +219,7 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = posts.join(sets, same).where("doc_id = first_id").select("doc_id", F.explode("posts").alias("list"))
     clusters = written(connected_components(_candidate_links(lists, signed)), "clusters")
     sizes = clusters.groupBy("root").agg(F.count("*").alias("rows_in_group"))
-    members = clusters.join(sizes, "root").join(_among(texts, clusters), F.col("node") == F.col("doc_id"))
+    members = clusters.join(sizes, "root").join(split_marked(texts, "doc_id", clusters, "node")[0], F.col("node") == F.col("doc_id"))
     members = _in_blocks(members.select("root", "doc_id", "text", "rows_in_group"), "root", CLUSTER_ROWS)
     links = members.select("root", "part", "doc_id", "text").mapInArrow(_confirm_clusters(width, percent), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "first_id")
@@ -255,8 +237,7 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     Different texts under one id or without an id are different documents; rows with the same id
     and text are one. A document's key is its id, or a hash of id and text where the id is null or
-    repeated. It is never null, so that one shuffle of the rows serves both the join and the
-    removal of repeated rows.
+    repeated; it is never null. Only rows whose key goes or stands more than once are shuffled.
     """
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     repeated = docs.groupBy(doc_id.alias("_id")).agg(F.count("*").alias("_rows")).where("_id is not null and _rows > 1")
@@ -264,12 +245,15 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     def keyed(column: Column) -> DataFrame:
         # Rows without an id are spread by their own hash, so that a join by shuffle does not gather them.
-        own = F.xxhash64(doc_id, text)
+        # The constant keeps the hash of two nulls, the seed 42, away from an id.
+        own = F.xxhash64(doc_id, text, F.lit("row"))
         rows = docs.select(F.coalesce(doc_id, own).alias("_id"), own.alias("_own"), doc_id.isNull().alias("_no_id"), column)
         key = F.when(F.col("_no_id") | F.col("_repeated").isNotNull(), F.col("_own")).otherwise(F.col("_id"))
         return rows.join(repeated, "_id", "left").withColumn("_key", key).drop("_id", "_own", "_no_id", "_repeated")
 
     groups = group_documents(keyed(text.alias("text")).withColumnRenamed("_key", "doc_id"), width, percent)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_key")).distinct()
-    rows = keyed(F.struct(*docs.columns).alias("_row"))
-    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
+    verdicts = groups.groupBy(F.col("doc_id").alias("_of")).agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    verdicts = written(verdicts.where("not _kept or _rows > 1").select("_of", "_kept"), "changed-keys")
+    changed, rest = split_marked(keyed(F.struct(*docs.columns).alias("_row")), "_key", verdicts, "_of")
+    changed = changed.join(verdicts, F.col("_key") == F.col("_of"), "left").where("_kept is null or _kept").dropDuplicates(["_key"])
+    return rest.select("_row.*").union(changed.select("_row.*"))
