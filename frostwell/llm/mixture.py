@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostwell.llm.host_quality import word_count
+from frostwell.llm.row_marks import split_marked
 from frostwell.session import written
 
 WEIGHTS = (3, 1, 2)
@@ -170,8 +171,19 @@ def _with_copies(planned: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mixture`` (with its options) takes it."""
-    plan = plan_mixture(docs, **options).where("copies > 0")
-    plan = plan.select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc"), "copies")
+    """The rows of ``docs``, each as often as ``plan_mixture`` (with its options) takes it.
+
+    Most documents of a source are taken equally often. Only those taken more or less often
+    meet their plan by a shuffle.
+    """
+    key = F.xxhash64("source", "doc_id").alias("_key")
+    usual = F.coalesce(F.round(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
+    plan = plan_mixture(docs, **options).select("source", "doc_id", "copies", usual.alias("usual"), key)
+    sources = plan.groupBy(F.col("source").alias("_source")).agg(F.max("usual").alias("_copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "source", "doc_id", key)
+    others = plan.where("copies <> usual")
+    changed, rest = split_marked(rows, "_key", others, "_key")
+    exact = plan.select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc"), F.col("copies").alias("_copies"))
     same = F.col("source").eqNullSafe(F.col("_source")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
-    return docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    taken = _with_source(rest, sources).select("_row", "_copies").union(changed.join(exact, same).select("_row", "_copies"))
+    return taken.where("_copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
