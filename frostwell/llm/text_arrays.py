@@ -73,15 +73,20 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums from which ``span_hashes`` takes the hash of any span."""
-    up, _ = _power_tables(len(data) + 1)
-    sums = np.empty(len(data) + 1, np.uint64)
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of 64-bit codes, from which ``span_hashes`` takes the hash of any span."""
+    up, _ = _power_tables(len(codes) + 1)
+    sums = np.empty(len(codes) + 1, np.uint64)
     sums[0] = 0
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(codes * up[: len(codes)], out=sums[1:])
     return sums
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of bytes."""
+    return running_sums(_BYTE_CODES[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans, equal for equal bytes wherever they stand."""
     _, down = _power_tables(len(sums))
