@@ -93,9 +93,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that stand more than once in the corpus."""
+    """What is left of every document without strings of 400 bytes that stand more than once in the corpus.
+
+    ``text`` is the rest as text, where a character that lost some of its bytes shows as a replacement mark.
+    """
     left = repeated_text.remove_repeats(_table(spark, folder, "documents"), keep_first=False)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def source_terms(spark: SparkSession, folder: str) -> DataFrame:

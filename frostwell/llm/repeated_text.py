@@ -1,17 +1,20 @@
-"""Repeated passages by fingerprints of all windows of ``length`` bytes.
+"""Repeated passages by longest previous factors.
 
-A passage of ``length`` bytes or more stands elsewhere exactly if each of its windows does, so equal
-windows are all that must be found; how far a repeat goes on follows from its windows. The
-corpus is cut up so that only windows that may be equal meet:
+The longest previous factor of a position is the longest string from there on that also starts
+earlier in the corpus. In suffix order the earlier position that shares most with another one is the
+nearest earlier one before or behind it, so two searches for the previous and next smaller
+position give every factor. Where a factor reaches ``length`` bytes, these bytes are a later copy.
+Factors are followed to ``length`` bytes and no further.
+
+Suffixes only have to be in order among those that can share ``length`` bytes, so the corpus is cut up:
 
 1. Of all strings of ``GRAM`` bytes inside a window of ``length`` bytes, the one with the least
-   hash is the window's anchor. Equal windows have equal anchors, so only
-   windows with one anchor need comparing. Neighbouring windows with one anchor form
-   a stretch, and most stretches end here because nobody shares their anchor.
-2. Stretches that are equal as a whole repeat in every window.
-3. The others, each distinct one once, meet by anchor with their bytes. Their windows are
-   sorted by fingerprint and then by place in the corpus, so that equal ones stand together and
-   all but the first have an equal one before them.
+   hash is the window's anchor. Equal windows have equal anchors. Neighbouring windows with one
+   anchor form a stretch, and most stretches end here because nobody shares their anchor.
+2. Stretches that are equal as a whole repeat in every window; only the first of them goes on.
+3. Different stretches of one anchor meet with their bytes. Their suffixes are sorted and the factors
+   found. An anchor with too many different stretches for one task has its windows counted
+   by fingerprint instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -20,13 +23,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.llm import text_arrays as ta
+from frostwell.llm.heavy_keys import join_heavy
+from frostwell.llm.row_marks import split_marked
+from frostwell.session import written
 
 LENGTH = 400
 GRAM = 300
+#: Different stretches of one anchor whose suffixes a task sorts.
+MOST_STRETCHES = 1000
+#: Suffixes sorted at once; an anchor's are never parted.
+SORTED_SUFFIXES = 1 << 15
+
+PLACE = "struct(doc_id, key, begin)"
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,6 +71,35 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
     return row[first], begin - offsets[row[first]], counts, grams[anchor[first]], content
 
 
+def previous_factors(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix, cut to the row's length: its longest previous factor, and whether a later suffix equals it.
+
+    Rows of bytes stand in corpus order.
+    """
+    count, length = suffixes.shape
+    order = np.argsort(np.ascontiguousarray(suffixes).view(f"S{length}").ravel(), kind="stable")
+    ranked = suffixes[order]
+    differ = np.ones((count + 1, length + 1), bool)  # true behind the last byte, and everywhere at either end
+    np.not_equal(ranked[1:], ranked[:-1], out=differ[1:-1, :length])
+    shared = differ.argmax(axis=1)  # with the suffix before, for each suffix and the end
+    factors = np.zeros(count, np.int64)
+    for step, common in ((-1, shared[:-1].copy()), (1, shared[1:].copy())):
+        near = np.arange(count) + step
+        while True:
+            # Positions between a suffix and its candidate are all later, so a later candidate hands on its own.
+            later = np.flatnonzero((near >= 0) & (near < count))
+            later = later[order[near[later]] > order[later]]
+            if not len(later):
+                break
+            common[later] = np.minimum(common[later], common[near[later]])
+            near[later] = near[near[later]]
+        common[(near < 0) | (near >= count)] = 0
+        factors[order] = np.maximum(factors[order], common)
+    copied = np.zeros(count, bool)
+    copied[order] = shared[1:] == length
+    return factors, copied
+
+
 def repeated_windows(contexts: pa.Array, windows: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
     """For every window start of every context, in order, whether an equal one of ``length`` bytes comes before it.
 
@@ -67,14 +108,8 @@ def repeated_windows(contexts: pa.Array, windows: np.ndarray, length: int, keep_
     data, offsets = ta.text_rows(contexts)
     heads = np.concatenate(([0], np.cumsum(windows)))
     starts = np.arange(heads[-1]) - np.repeat(heads[:-1], windows) + np.repeat(offsets[:-1], windows)
-    prints = ta.span_hashes(ta.prefix_sums(data), starts, starts + length)
-    order = np.argsort(prints, kind="stable")
-    equal = prints[order][1:] == prints[order][:-1]
-    repeated = np.zeros(len(prints), bool)
-    repeated[order[1:][equal]] = True
-    if not keep_first:
-        repeated[order[:-1][equal]] = True
-    return repeated
+    factors, copied = previous_factors(np.lib.stride_tricks.sliding_window_view(data, length)[starts])
+    return factors >= length if keep_first else (factors >= length) | copied
 
 
 def _find_stretches(length: int, gram: int):
@@ -93,15 +128,15 @@ def _find_stretches(length: int, gram: int):
 def _cut_contexts(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {name: [] for name in ("anchor", "key", "doc_id", "begin", "windows", "context")}
+            out: dict[str, list] = {name: [] for name in ("anchor", "key", "doc_id", "begin", "windows", "context", "kinds")}
             for key, doc_id, text, spans in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 raw = text.encode()
                 for span in spans:
                     begin, windows = span["begin"], span["windows"]
-                    row = (span["anchor"], key, doc_id, begin, windows, raw[begin : begin + windows - 1 + length])
+                    row = (span["anchor"], key, doc_id, begin, windows, raw[begin : begin + windows - 1 + length], span["kinds"])
                     for name, value in zip(out, row, strict=True):
                         out[name].append(value)
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], list(out))
 
     return cut
@@ -122,30 +157,48 @@ def _match_contexts(length: int, keep_first: bool):
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
-            anchors = batch.column(0).to_numpy()
-            if not len(anchors):
-                continue
-            # Everything before the last anchor's rows is complete.
-            done = int(np.searchsorted(anchors, anchors[-1]))
-            if done or held and held[-1].column(0)[-1].as_py() != anchors[-1]:
-                yield flush(pa.Table.from_batches([*held, batch.slice(0, done)]))
-                held = []
-            held.append(batch.slice(done))
+        size = 0
+        for batch in filter(len, batches):
+            anchors, windows = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(anchors)]
+            for start, stop in zip(bounds, bounds[1:], strict=False):
+                if size >= SORTED_SUFFIXES and held[-1].column(0)[-1].as_py() != anchors[start]:
+                    yield flush(pa.Table.from_batches(held))
+                    held, size = [], 0
+                held.append(batch.slice(start, stop - start))
+                size += int(windows[start:stop].sum())
         if held:
             yield flush(pa.Table.from_batches(held))
 
     return match
 
 
+def _window_prints(length: int):
+    """One row for each window of the contexts, with a fingerprint of its bytes."""
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in ta.blocks(batch.column(5).cast(pa.large_binary())):
+                windows = batch.column(4).to_numpy()[first:last].astype(np.int64)
+                owner = np.repeat(np.arange(last - first), windows)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+                starts = offsets[owner] + place
+                found = ta.span_hashes(ta.prefix_sums(data), starts, starts + length).view(np.int64)
+                own = pa.array(owner + first)
+                begin = pa.array((batch.column(3).to_numpy()[owner + first] + place).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(found), batch.column(1).take(own), batch.column(2).take(own), begin], ["print", "key", "doc_id", "begin"])
+
+    return prints
+
+
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, runs, sizes = [], [], [], []
-            for text, *spans in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+            for text, spans in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
                 raw = (text or "").encode()
                 parts, end, gone, count = [], 0, 0, 0
-                for span in sorted((s["begin"], s["begin"] + s["windows"] - 1 + length) for own in spans for s in own or ()):
+                for span in sorted((s["begin"], s["begin"] + s["windows"] - 1 + length) for s in spans or ()):
                     if span[0] > end or not count:
                         parts.append(raw[end : span[0]])
                         count += 1
@@ -178,24 +231,38 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep
         docs = docs.dropDuplicates(["key"])
     found = docs.where(F.octet_length("text") >= length).select("key", "doc_id", "text")
     found = found.mapInArrow(_find_stretches(length, gram), "key long, doc_id long, begin int, windows int, anchor long, content long")
-    anchor = Window.partitionBy("anchor")
-    ordered = anchor.orderBy("content", "doc_id", "key", "begin")
-    found = found.withColumns(
-        {
-            "before": F.lag("content").over(ordered).eqNullSafe(F.col("content")),
-            "after": F.lead("content").over(ordered).eqNullSafe(F.col("content")),
-            "varied": F.min("content").over(anchor) != F.max("content").over(anchor),
-        }
-    )
-    whole = F.col("before") if keep_first else F.col("before") | F.col("after")
-    meets = F.col("varied") & ~F.col("before")
-    found = found.where(whole | meets).select("key", "anchor", "begin", "windows", whole.alias("whole"), meets.alias("meets"))
-    spans = found.groupBy("key").agg(F.collect_set(F.struct("anchor", "begin", "windows", "whole", "meets")).alias("spans"))
-    marked = docs.join(spans, "key", "left")
-    contexts = marked.where("exists(spans, s -> s.meets)").select("key", "doc_id", "text", F.filter("spans", lambda s: s["meets"]).alias("spans"))
-    contexts = contexts.mapInArrow(_cut_contexts(length), "anchor long, key long, doc_id long, begin int, windows int, context binary")
-    contexts = contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "key", "begin")
-    parts = contexts.mapInArrow(_match_contexts(length, keep_first), "key long, begin int, windows int")
-    parts = parts.groupBy("key").agg(F.collect_set(F.struct("begin", "windows")).alias("parts"))
-    rows = marked.join(parts, "key", "left").select("doc_id", "text", F.filter("spans", lambda s: s["whole"]).alias("spans"), "parts")
+    anchors = written(found.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1"), "shared-anchors")
+    # Found once more rather than shuffled: few stretches share their anchor.
+    shared = written(split_marked(found, "anchor", anchors, "anchor")[0], "shared-stretches")
+    place = F.expr(PLACE)
+    contents = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.min("windows").alias("windows"), F.count("*").alias("rows"))
+    contents = written(contents, "stretch-contents")
+    kinds = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+
+    # Stretches that stand elsewhere as a whole.
+    again = join_heavy(shared, contents.where("rows > 1").drop("windows"), ["anchor", "content"], "rows")
+    again = again.where(place > F.col("first")) if keep_first else again
+    again = again.select("key", "begin", "windows")
+
+    # The first of each content, where its anchor has others.
+    meets = join_heavy(contents.select("anchor", "first.*", "windows"), kinds, ["anchor"], "kinds")
+    spans = meets.groupBy("key").agg(F.collect_list(F.struct("anchor", "begin", "windows", "kinds")).alias("spans"))
+    spans = written(spans, "compared-stretches")
+    contexts = split_marked(docs, "key", spans, "key")[0].join(spans, "key").select("key", "doc_id", "text", "spans")
+    contexts = contexts.mapInArrow(_cut_contexts(length), "anchor long, key long, doc_id long, begin int, windows int, context binary, kinds long")
+    contexts = written(contexts, "stretch-contexts")
+    sorted_here = contexts.where(F.col("kinds") <= MOST_STRETCHES).drop("kinds")
+    sorted_here = sorted_here.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "key", "begin")
+    parts = sorted_here.mapInArrow(_match_contexts(length, keep_first), "key long, begin int, windows int")
+
+    many = contexts.where(F.col("kinds") > MOST_STRETCHES).drop("kinds")
+    many = many.mapInArrow(_window_prints(length), "print long, key long, doc_id long, begin int")
+    times = many.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    many = join_heavy(many, written(times, "repeated-windows"), ["print"], "rows")
+    many = many.where(place > F.col("first")) if keep_first else many
+
+    gone = again.union(parts).union(many.select("key", "begin", F.lit(1).alias("windows")))
+    gone = written(gone.groupBy("key").agg(F.collect_set(F.struct("begin", "windows")).alias("gone")), "repeated-passages")
+    changed, rest = split_marked(docs, "key", gone, "key")
+    rows = changed.join(gone, "key", "left").select("doc_id", "text", "gone").union(rest.select("doc_id", "text", F.lit(None)))
     return rows.mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
