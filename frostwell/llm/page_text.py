@@ -4,9 +4,9 @@ Every text node belongs to a path of tags from the root. For each path of a page
 length and the punctuation are summed over its nodes and divided by their number; both
 ratios are smoothed over neighbouring paths in page order and fused into one. Paths whose
 fused ratio is high against the page's hold content, and their text selects the region of the
-page that is its article: its ``article`` and ``main`` elements, whose text counts ``ARTICLE_BONUS``
-times, or the element around the content outside them. Headings and short blocks inside the
-region stay with it.
+page that is its article: one of its ``article`` and ``main`` elements, whose text counts ``ARTICLE_BONUS``
+times, or the element around the content outside them. Others that hold much less content, such as a list
+of teasers, go. Headings and short blocks inside the region stay with it.
 
 Parts that HTML itself names as not being the article (navigation, footers, comment
 sections ...) are left out beforehand. A class or id such as ``has-sidebar`` may also stand on the
@@ -17,6 +17,7 @@ most of the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -84,7 +85,7 @@ class Element:
 class Block:
     """A run of text between two block boundaries, with the path and the element it stands in."""
 
-    path: str
+    path: int
     element: int
     article: bool
     parts: list[tuple[int, str]] = field(default_factory=list)
@@ -114,11 +115,22 @@ def _boilerplate_names(tag: str, attributes: str, in_article: bool) -> tuple[boo
     return True, bool(firsts), bool(firsts & THREADS)
 
 
-def _implied_ends(tag: str, stack: list[tuple[str, bool, int]]) -> int:
+@dataclass(slots=True)
+class Open:
+    """An open tag: its element, the closest one that is not inline, and the number of its path of such tags."""
+
+    tag: str
+    skipped: bool
+    place: int
+    holder: int
+    path: int
+
+
+def _implied_ends(tag: str, stack: list[Open]) -> int:
     """How many open elements an opening tag closes: a paragraph before a block, an item before the next."""
     if not stack:
         return 0
-    last = stack[-1][0]
+    last = stack[-1].tag
     if last == "p" and tag not in INLINE and tag not in VOID | {"script", "style"} or last == "p" and tag == "hr":
         return 1
     return int(tag == last and tag in ("li", "dt", "dd", "tr", "td", "th", "option"))
@@ -127,25 +139,31 @@ def _implied_ends(tag: str, stack: list[tuple[str, bool, int]]) -> int:
 def _parse(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, each after the one around it, and the blocks of visible text in page order."""
     elements, blocks = [Element("", 0)], []
-    stack: list[tuple[str, bool, int]] = []  # tag, skipped, place in elements
+    root = Open("", False, 0, 0, 0)
+    stack: list[Open] = []
+    opened: Counter[str] = Counter()
+    paths: dict[tuple[int, str], int] = {}
     state = {"open": None}
 
     def text(piece: str) -> None:
-        if not piece or stack and stack[-1][1]:
+        last = stack[-1] if stack else root
+        if not piece or last.skipped:
             return
         if state["open"] is None:
-            path = "/".join(tag for tag, _, _ in stack if tag not in INLINE)
-            holder = next((place for tag, _, place in reversed(stack) if tag not in INLINE), 0)
-            state["open"] = Block(path, holder, elements[holder].article)
+            state["open"] = Block(last.path, last.holder, elements[last.holder].article)
             blocks.append(state["open"])
-        state["open"].parts.append((stack[-1][2] if stack else 0, piece))
+        state["open"].parts.append((last.place, piece))
+
+    def close(depth: int) -> None:
+        opened.subtract(x.tag for x in stack[depth:])
+        del stack[depth:]
 
     at = 0
     raw = None
     while match := (raw or _MARKUP).search(html, at):
         if raw:
             at, raw = match.end(), None
-            stack.pop()
+            close(len(stack) - 1)
             continue
         text(html[at : match.start()])
         at = match.end()
@@ -157,15 +175,18 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
         if tag not in INLINE:
             state["open"] = None
         if match["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None and (tag not in INLINE or all(x[0] in INLINE for x in stack[depth:])):
-                del stack[depth:]
+            depth = len(stack) - 1 if opened[tag] else -1
+            while depth >= 0 and stack[depth].tag != tag:
+                # An inline end tag does not reach over the block it stands in.
+                depth = -1 if tag in INLINE and stack[depth].tag not in INLINE else depth - 1
+            if depth >= 0:
+                close(depth)
             continue
         if tag in VOID:
             continue
-        for _ in range(_implied_ends(tag, stack)):
-            stack.pop()
-        _, skipped, above = stack[-1] if stack else ("", False, 0)
+        close(len(stack) - _implied_ends(tag, stack))
+        last = stack[-1] if stack else root
+        skipped, above = last.skipped, last.place
         if match["attributes"].rstrip().endswith("/") and tag not in INLINE:
             continue
         in_article = elements[above].article
@@ -174,7 +195,11 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
             names = _boilerplate_names(tag, match["attributes"], in_article)
             elements.append(Element(tag, above, *names, in_article or tag in ("article", "main")))
             above = len(elements) - 1
-        stack.append((tag, skipped, above))
+        if tag in INLINE:
+            stack.append(Open(tag, skipped, above, last.holder, last.path))
+        else:
+            stack.append(Open(tag, skipped, above, above, paths.setdefault((last.path, tag), len(paths) + 1)))
+        opened[tag] += 1
         if tag in ("script", "style", "textarea", "title", "noscript", "iframe"):
             raw = re.compile(rf"</{tag}\s*>", re.IGNORECASE)
     if not raw:
@@ -193,7 +218,7 @@ def _dropped(elements: list[Element], blocks: list[Block]) -> list[bool]:
             size = len(piece.strip())
             elements[place].size += size
             length += size
-        prose[block.element] += length >= PROSE_CHARS
+        prose[block.element] += length if length >= PROSE_CHARS else 0
     open_prose, by_name = 0, [False] * len(elements)
     for i, e in enumerate(elements):
         by_name[i] = e.named or by_name[e.above]
@@ -211,7 +236,7 @@ def _dropped(elements: list[Element], blocks: list[Block]) -> list[bool]:
     out = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         # An advertisement may be longer than a short article, and comments longer than any.
-        other = e.thread and open_prose or e.itself and largest and largest >= KEPT_SHARE * e.size
+        other = e.thread and open_prose or e.itself and (largest or open_prose) >= max(1, KEPT_SHARE * e.size)
         most = 2 * e.size > elements[0].size and not other
         out[i] = out[e.above] or e.named and not holds[i] and not most
     return out
@@ -234,9 +259,9 @@ def _page(html: str) -> tuple[list[Element], list[Block]]:
     return elements, [block for block in blocks if block.text]
 
 
-def path_scores(blocks: list[Block]) -> dict[str, float]:
+def path_scores(blocks: list[Block]) -> dict[int, float]:
     """Fused tag-path ratio of each path: geometric mean of its smoothed text and punctuation ratios, by the largest."""
-    sums: dict[str, list[float]] = {}
+    sums: dict[int, list[float]] = {}
     for block in blocks:
         text = block.text
         own = sums.setdefault(block.path, [0.0, 0.0, 0.0])
@@ -282,6 +307,35 @@ def _region_blocks(elements: list[Element], blocks: list[Block], content: list[b
     return [blocks[i] for i in kept]
 
 
+def _article_blocks(elements: list[Element], blocks: list[Block], weights: list[float]) -> list[Block]:
+    """The blocks of the ``article`` or ``main`` element with most content, of what it holds and of others with nearly as much.
+
+    A title may also stand in the ``main`` element around the article.
+    """
+    unit = [0] * len(elements)
+    for i, e in enumerate(elements):
+        unit[i] = i if e.tag in ("article", "main") else unit[e.above]
+    sums: dict[int, float] = {}
+    for block, weight in zip(blocks, weights, strict=True):
+        if block.article:
+            sums[unit[block.element]] = sums.get(unit[block.element], 0.0) + weight
+    best = max(sums, key=lambda i: (sums[i], -i))
+    around, above = set(), unit[elements[best].above]
+    while above:
+        around.add(above)
+        above = unit[elements[above].above]
+    stays = {}
+    for i in sorted(sums):
+        above = unit[elements[i].above]
+        inside = elements[best].tag == "article" and (above == best or stays.get(above) == "inside")
+        stays[i] = "inside" if i == best or inside else "beside" if sums[i] >= KEPT_SHARE * sums[best] else ""
+    return [
+        block
+        for block in blocks
+        if block.article and (stays[unit[block.element]] or unit[block.element] in around and elements[block.element].tag == "h1")
+    ]
+
+
 def main_text(html: str | None, least: float = KEPT_SHARE) -> str:
     """The article's text: blocks joined by a space, white space inside a block turned into one space; empty for null or no text."""
     if not html:
@@ -291,11 +345,10 @@ def main_text(html: str | None, least: float = KEPT_SHARE) -> str:
         return ""
     scores = path_scores(blocks)
     content = [scores[block.path] >= least for block in blocks]
-    weights = [0.0, 0.0]
-    for block, is_content in zip(blocks, content, strict=True):
-        weights[block.article] += is_content * scores[block.path] * len(block.text)
-    if ARTICLE_BONUS * weights[True] >= weights[False]:
-        kept = [block for block in blocks if block.article]
+    weights = [is_content * scores[block.path] * len(block.text) for block, is_content in zip(blocks, content, strict=True)]
+    in_articles = sum(weight for block, weight in zip(blocks, weights, strict=True) if block.article)
+    if any(block.article for block in blocks) and ARTICLE_BONUS * in_articles >= sum(weights) - in_articles:
+        kept = _article_blocks(elements, blocks, weights)
     else:
         kept = _region_blocks(elements, blocks, content)
     return " ".join(block.text for block in kept)

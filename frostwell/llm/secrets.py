@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -102,8 +104,10 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    fixed = list(spans)
-    spans += [(a, 3, b) for a, b in literal_spans(text) if not any(s <= a and b <= e for s, _, e in fixed)]
+    spans.sort()
+    starts = [start for start, _, _ in spans]
+    reach = [0, *accumulate((end for _, _, end in spans), max)]  # how far the spans up to a start go
+    spans += [(a, 3, b) for a, b in literal_spans(text) if reach[bisect_right(starts, a)] < b]
     return sorted(spans)
 
 
