@@ -27,7 +27,7 @@ TOP_TERMS = 10
 FIRST_PREFIX = 4
 #: Size of the bitmap that says which prefixes go on: 2 MB whatever their number.
 PREFIX_BITS = 1 << 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Bytes between terms: ASCII other than letters.
 GAPS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
