@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostwell.functions.dates import as_date, in_months, parse_month_day_year
-from frostwell.functions.text import decimal_or_null, normalize_api, strip_trailing
+from frostwell.functions.text import decimal_or_null, normalize_api
 
 
 def normalize_headers(df: DataFrame, strip_chars: str = "", remove: Iterable[str] = ()) -> DataFrame:

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from frostwell.functions.dates import month_index
 from frostwell.operators import aggregates, cleaning, joins, ordering, sets, stats, windows
