@@ -129,3 +129,63 @@ local_weather_panel AS (
 
 
 LOCAL_WEATHER_PANEL_SQL = f"WITH {_local()}\nSELECT * FROM local_weather_panel"
+
+WINTER_OUTPUT_FORECAST_SQL = f"""WITH {_local()},
+dated AS (
+  SELECT well_key, date, gas, mean_temp_f AS t, ln({_MONTH}) AS x FROM local_weather_panel
+  WHERE gas IS NOT NULL AND mean_temp_f IS NOT NULL AND {_MONTH} > 0),
+train AS (SELECT * FROM dated WHERE date < DATE '2017-10-01'),
+lines AS (
+  SELECT well_key, regr_slope(t, x) AS t_slope, regr_intercept(t, x) AS t_base, regr_slope(gas, x) AS gas_slope,
+         regr_intercept(gas, x) AS gas_base, var_pop(t) AS t_spread
+  FROM train GROUP BY well_key HAVING var_pop(x) > 0),
+effects AS (
+  SELECT well_key, any_value(t_slope) AS t_slope, any_value(t_base) AS t_base, any_value(gas_slope) AS gas_slope, any_value(gas_base) AS gas_base,
+         sum((t - t_base - t_slope * x) * (gas - gas_base - gas_slope * x)) / sum(pow(t - t_base - t_slope * x, 2)) AS c
+  FROM train JOIN lines USING (well_key) GROUP BY well_key
+  HAVING avg(pow(t - t_base - t_slope * x, 2)) > 1e-12 * any_value(t_spread))
+SELECT d.well_key, CAST(date_trunc('month', d.date) AS DATE) AS month, count(*) AS n_days,
+       sum(gas_base + gas_slope * x + c * (t - t_base - t_slope * x)) AS forecast_gas, sum(gas) AS actual_gas, any_value(c) AS temp_effect
+FROM dated AS d LEFT JOIN effects USING (well_key) WHERE d.date >= DATE '2017-10-01' GROUP BY 1, 2"""
+
+TEMPERATURE_LAG_RESPONSE_SQL = f"""WITH {_local()},
+gas_changes AS (
+  SELECT a.well_key, a.date, a.gas - b.gas AS gas FROM current_production AS a
+  JOIN current_production AS b ON b.well_key = a.well_key AND b.date = a.date - 1 WHERE month(a.date) IN (12, 1, 2, 3)),
+temp_changes AS (
+  SELECT a.site, a.date, a.mean_temp_f - b.mean_temp_f AS temp FROM site_daily_weather AS a
+  JOIN site_daily_weather AS b ON b.site = a.site AND b.date = a.date - 1),
+pairs AS (
+  SELECT n.well_key, l.lag, g.gas, t.temp FROM near AS n, (SELECT CAST(unnest(range(8)) AS INTEGER) AS lag) AS l
+  LEFT JOIN gas_changes AS g ON g.well_key = n.well_key LEFT JOIN temp_changes AS t ON t.site = n.site AND t.date = g.date - l.lag),
+found AS (
+  SELECT well_key, lag, count(gas + temp) AS n,
+         CASE WHEN stddev_pop(gas) FILTER (WHERE temp IS NOT NULL) > 1e-9 AND stddev_pop(temp) FILTER (WHERE gas IS NOT NULL) > 1e-9
+              THEN corr(gas, temp) END AS r
+  FROM pairs GROUP BY ALL),
+top AS (
+  SELECT f.well_key, min(lag) AS lag FROM found AS f JOIN (SELECT well_key, max(abs(r)) AS r FROM found GROUP BY ALL) AS m
+  ON m.well_key = f.well_key AND abs(f.r) >= m.r - 1e-9 GROUP BY ALL)
+SELECT f.*, coalesce(f.lag = t.lag, false) AS strongest FROM found AS f LEFT JOIN top AS t USING (well_key)"""
+
+COLD_SPELL_RECOVERY_SQL = f"""WITH {_current_production()},
+{_star()},
+{_station()},
+{_FREEZING},
+firsts AS (SELECT date AS spell_start FROM freezing WHERE date - 1 NOT IN (SELECT date FROM freezing)),
+spells AS (
+  SELECT spell_start, (SELECT min(date) FROM freezing AS f WHERE f.date >= spell_start AND f.date + 1 NOT IN (SELECT date FROM freezing)) AS spell_end
+  FROM firsts),
+gas AS (SELECT well_key, date, gas FROM production_star_join WHERE gas IS NOT NULL),
+normal AS (
+  SELECT well_key, spell_start, spell_end, avg(gas) AS normal_gas FROM gas JOIN spells ON date BETWEEN spell_start - 14 AND spell_start - 1
+  WHERE spell_end - spell_start >= 2 AND date NOT IN (SELECT date FROM freezing) GROUP BY ALL HAVING avg(gas) > 0),
+lost AS (
+  SELECT n.*, count(*) AS n_days, sum(normal_gas - gas) AS lost_gas FROM normal AS n
+  JOIN gas AS g ON g.well_key = n.well_key AND g.date BETWEEN spell_start AND spell_end GROUP BY ALL),
+back AS (
+  SELECT l.well_key, spell_start, min(date) AS recovered_on FROM lost AS l
+  JOIN gas AS g ON g.well_key = l.well_key AND g.date > spell_end AND gas >= 0.9 * normal_gas GROUP BY ALL)
+SELECT well_key, spell_start, spell_end, CAST(spell_end - spell_start + 1 AS INTEGER) AS spell_days, normal_gas, n_days, lost_gas,
+       recovered_on, CAST(recovered_on - spell_end AS INTEGER) AS recovery_days
+FROM lost LEFT JOIN back USING (well_key, spell_start)"""

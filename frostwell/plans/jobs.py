@@ -14,6 +14,8 @@ from frostwell.operators.aggregates import distinct_wells as _distinct_wells
 from frostwell.operators.cleaning import roster_as_of as _roster_as_of
 from frostwell.operators.joins import production_star_join as _star
 from frostwell.operators.joins import well_history as _well_history
+from frostwell.plans import cold_spells as cs
+from frostwell.plans import day_types as dy
 from frostwell.plans import field as fd
 from frostwell.plans import fleet as fl
 from frostwell.plans import local_weather as lw
@@ -448,6 +450,31 @@ def local_weather_panel(spark: SparkSession, folder: str) -> DataFrame:
     return lw.local_weather_panel(t.well_daily, t.well_header, t.site_weather)
 
 
+def winter_output_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and actual monthly gas of every well since October 2017."""
+    t = Tables(spark, folder)
+    return lw.winter_output_forecast(lw.local_weather_panel(t.well_daily, t.well_header, t.site_weather))
+
+
+def temperature_lag_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How each well's winter gas follows changes of temperature, from the same day to a week later."""
+    t = Tables(spark, folder)
+    return lw.temperature_lag_response(t.well_daily, t.well_header, t.site_weather)
+
+
+def weather_day_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Days at the weather sites, sorted into four types of weather, with the gas of each site's well."""
+    t = Tables(spark, folder)
+    return dy.weather_day_types(t.site_weather, t.site_wells, _history(t))
+
+
+def cold_spell_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Gas lost in every cold spell, and the days each well took to recover."""
+    t = Tables(spark, folder)
+    production = _star(t.well_daily, t.well_header, t.facility, wz.DEFAULT.business_unit)
+    return cs.cold_spell_recovery(production, fl.freezing_dates(_station_daily(t)))
+
+
 # --- tables kept up to date by streams -----------------------------------
 
 def production_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
