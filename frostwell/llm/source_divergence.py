@@ -28,6 +28,8 @@ FIRST_PREFIX = 4
 #: Size of the bitmap that says which prefixes go on: 2 MB whatever their number.
 PREFIX_BITS = 1 << 24
 BLOCK_BYTES = 2 << 20
+#: Size of the counts that a task sums up before it hands them on.
+HELD_BYTES = 16 << 20
 
 #: Bytes between terms: ASCII other than letters.
 GAPS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -77,7 +79,34 @@ def _count_level(size: int) -> Callable[[Batches], Batches]:
                     columns = [lang.dictionary.take(pa.array(languages)), sources, own.cast(pa.binary()), pa.array(np.full(len(group), complete))]
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(times), pa.array(docs)], ["lang", "source", "term", "complete", "n", "docs"])
 
-    return run
+    return lambda batches: summed(run(batches))
+
+
+def summed(counts: Batches, size: int = HELD_BYTES) -> Batches:
+    """The counts of a task's blocks with equal terms added up, so that few rows are shuffled.
+
+    Most terms come back in every block. Sums that still take over half of ``size`` bytes go on, so
+    a task holds little more than that.
+    """
+    keys = ["lang", "source", "term", "complete"]
+    held: list[pa.RecordBatch] = []
+
+    def total() -> pa.Table:
+        table = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+        return table.select([*keys, "n_sum", "docs_sum"]).rename_columns([*keys, "n", "docs"]).combine_chunks()
+
+    taken = 0
+    for batch in counts:
+        held.append(batch)
+        taken += batch.nbytes
+        if taken > size:
+            table = total()
+            held, taken = table.to_batches(), table.nbytes
+            if 2 * taken > size:
+                yield from held
+                held, taken = [], 0
+    if held:
+        yield from total().to_batches()
 
 
 def _language_hashes(languages: pa.Array) -> np.ndarray:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import oracle
@@ -11,6 +14,7 @@ from frostwell.llm import queries, source_divergence
 from frostwell.llm.corpus_sql import SOURCE_TERMS_SQL
 
 SCHEMA = "lang string, source string, text string, docs long, term string"
+SUMMED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("complete", pa.bool_()), ("n", pa.int64()), ("docs", pa.int64())])
 
 
 def _rows(seed: int) -> list[tuple]:
@@ -54,5 +58,23 @@ def test_terms_in_enough_documents_are_kept_whole(spark):
     assert {(r.lang, r.source, r.term, r.n) for r in found} == {("en", "s", "common" + "z" * 50, 10)}
 
 
+@pytest.mark.parametrize("size", [1, 2000, 1 << 20])
+def test_summed_counts_lose_nothing(size):
+    rng = np.random.default_rng(4)
+    names = ["lang", "source", "term", "complete", "n", "docs"]
+    rows = [(None, [None, "a"][a], f"t{b}".encode(), bool(a), int(b) + 1, 1) for a, b in rng.integers(0, [2, 30], (500, 2))]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows[i : i + 50]], SUMMED) for i in range(0, 500, 50)]
+    n, docs = Counter(), Counter()
+    found = list(source_divergence.summed(iter(batches), size))
+    for row in pa.Table.from_batches(found).to_pylist():
+        key = tuple(row[name] for name in names[:4])
+        n[key] += row["n"]
+        docs[key] += row["docs"]
+    assert docs == Counter(row[:4] for row in rows)
+    assert all(n[key] == docs[key] * (int(key[2][1:]) + 1) for key in docs)
+    assert size < 1 << 20 or sum(batch.num_rows for batch in found) == len(docs)
+    assert list(source_divergence.summed(iter([]), size)) == []
+
+
 def test_no_documents_give_no_rows(spark):
     assert source_divergence.audit_sources(spark.createDataFrame([], SCHEMA)).collect() == []
