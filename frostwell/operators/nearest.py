@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostwell.session import written
 
 EARTH_KM = 6371.0
-FIRST_CELL_KM = 10.0
-CELL_GROWTH = 8.0
+#: Widths of the cells that sites are grouped by, as halvings of the sphere's radius: from its diameter down to 50 m.
+CELL_HALVINGS = (-1, 2, 5, 8, 11, 14, 17)
+#: Straight distances, in radii, that differ by less may be equal.
+SLACK = 1e-12
+
+POINT = ["latitude", "longitude"]
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -19,14 +25,49 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def _cells(cell: float, around: bool) -> list[Column]:
-    """Cells of an even grid in space that hold a point of the unit sphere, or that touch its cell."""
+def _placed(frame: DataFrame) -> DataFrame:
+    """The rows with both coordinates, and their place ``x``, ``y``, ``z`` on the unit sphere."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    places = [F.floor(axis / cell).alias(name) for axis, name in zip(axes, "xyz", strict=True)]
-    if not around:
-        return places
-    return [F.array(*(place + step for step in (-1, 0, 1))).alias(name) for place, name in zip(places, "xyz", strict=True)]
+    known = "abs(latitude) < double('infinity') and abs(longitude) < double('infinity')"
+    return frame.where(known).withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+
+
+def _cell(halvings: int) -> Column:
+    """Number of the cell that holds a place; narrower cells lie within wider ones."""
+    x, y, z = (F.floor((F.col(axis) + 1) * 2**halvings) for axis in "xyz")
+    return (x * 2**20 + y) * 2**20 + z
+
+
+def _boxes(sites: DataFrame, wider: int, halvings: int) -> DataFrame:
+    """The box around the sites of every cell, from the lowest to the highest place on each axis."""
+    return sites.groupBy(_cell(wider).alias("wider"), _cell(halvings).alias("cell")).agg(
+        *[F.min(axis).alias(f"low_{axis}") for axis in "xyz"], *[F.max(axis).alias(f"high_{axis}") for axis in "xyz"])
+
+
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(parts[0] * parts[0] + parts[1] * parts[1] + parts[2] * parts[2])
+
+
+def near_pairs(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every distinct location of ``points`` with the few sites that may be its nearest, as ``site``, ``site_latitude``, ``site_longitude``.
+
+    Sites are grouped by cells, and a location keeps the cells whose box begins no farther away than the nearest box ends.
+    Only these are looked at by narrower cells, and at last by site.
+    """
+    sites = written(_placed(sites.select("site", *POINT).distinct()), "sites")
+    # Few bytes, but many comparisons: a fixed number of partitions is not merged into one.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = _placed(points.select(*POINT).distinct().repartition(tasks, *POINT))
+    near = near.withColumn("reach", F.lit(2.0)).crossJoin(F.broadcast(sites.select(_cell(CELL_HALVINGS[0]).alias("cell")).distinct()))
+    begins = _length([F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in "xyz"])
+    ends = _length([F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in "xyz"])
+    in_reach = F.col("begins") <= F.col("reach") + SLACK
+    for wider, halvings in pairwise(CELL_HALVINGS):
+        near = near.withColumnRenamed("cell", "wider").join(_boxes(sites, wider, halvings), "wider")
+        near = near.select(*POINT, *"xyz", "cell", "reach", begins.alias("begins"), ends.alias("ends")).where(in_reach)
+        near = near.withColumn("reach", F.min("ends").over(Window.partitionBy(*POINT))).where(in_reach).drop("begins", "ends")
+    named = sites.select(_cell(CELL_HALVINGS[-1]).alias("cell"), "site", F.col("latitude").alias("site_latitude"), F.col("longitude").alias("site_longitude"))
+    return near.join(named, "cell").select(*POINT, "site", "site_latitude", "site_longitude")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
@@ -34,33 +75,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
 
     ``sites`` has ``site`` and its coordinates.  Distances that agree to a millionth of a metre tie, and
     the smallest site text wins.  Locations and sites without both coordinates are left out.
-
-    Both sides are put into cells of a grid, and a location meets only the sites of its own and the
-    touching cells.  A site found within one cell's width is the nearest; locations without one try again
-    with wider cells, until one cell spans the sphere.
     """
-    located = "latitude is not null and longitude is not null and not isnan(latitude) and not isnan(longitude)"
-    sites = written(sites.where(located).select("site", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
-                                                "latitude", "longitude").distinct(), "sites")
-    open_points = written(points.where(located).select("latitude", "longitude").distinct(), "locations")
-    cell, found = FIRST_CELL_KM / EARTH_KM, None
-    while True:
-        near = open_points.select("latitude", "longitude", *_cells(cell, around=True))
-        for axis in "xyz":
-            near = near.withColumn(axis, F.explode(axis))
-        near = near.join(sites.select("site", "_lat", "_lon", *_cells(cell, around=False)), ["x", "y", "z"])
-        distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-        near = near.withColumn("_km", distance).groupBy("latitude", "longitude").agg(
-            F.min(F.struct(F.round("_km", 9).alias("rounded"), "site", "_km")).alias("best"))
-        near = near.select("latitude", "longitude", "best.site", F.col("best._km").alias("distance_km"))
-        last = cell >= 2
-        if not last:
-            near = near.where(F.col("distance_km") <= cell * EARTH_KM * (1 - 1e-9))
-        near = written(near, "nearest-sites")
-        found = near if found is None else found.union(near)
-        if last:
-            return found
-        open_points = written(open_points.join(near, ["latitude", "longitude"], "left_anti"), "locations")
-        if open_points.isEmpty():
-            return found
-        cell *= CELL_GROWTH
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site_latitude"), F.col("site_longitude"))
+    near = near_pairs(points, sites).withColumn("km", distance).groupBy(*POINT).agg(
+        F.min(F.struct(F.round("km", 9).alias("rounded"), "site", "km")).alias("best"))
+    return near.select(*POINT, "best.site", F.col("best.km").alias("distance_km"))

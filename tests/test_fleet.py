@@ -38,6 +38,15 @@ def test_ties_and_missing_coordinates(spark):
     assert nearest.nearest_sites(points, sites.where("site = 'c'")).collect() == []
 
 
+def test_far_locations_meet_few_sites(spark):
+    rng = random.Random(6)
+    sites = [(f"s{i}", 40.5 + rng.random() / 5, -108 + rng.random()) for i in range(400)]
+    points = [(41.3 + rng.random() / 2, -108 + rng.random()) for _ in range(400)]
+    pairs = nearest.near_pairs(spark.createDataFrame(points, "latitude double, longitude double"),
+                               spark.createDataFrame(sites, "site string, latitude double, longitude double"))
+    assert 400 <= pairs.count() < 4000
+
+
 @pytest.mark.parametrize("partitions", ["1", "7"])
 def test_false_discovery_rates_match_all_pairs(spark, partitions):
     rng = random.Random(5)
