@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostwell.sources.schemas import PRODUCTION_MEASURES
@@ -120,20 +120,24 @@ def join_daily_series(left: DataFrame, right: DataFrame, key: str = "date") -> D
     return left.join(right, key, "inner")
 
 
-def link_hourly_weather(readings: DataFrame, history: DataFrame, measures: Sequence[str],
+def link_hourly_weather(readings: DataFrame, history: DataFrame, site_wells: DataFrame, measures: Sequence[str],
                         production_cols: Sequence[str] = ("gas", "oil", "water", "line_pressure",
                                                           "tubing_pressure", "casing_pressure")
                         ) -> DataFrame:
-    """Each hourly reading joined to the same GMT day's production of the paired well.
+    """Each hourly reading, once, joined to the same GMT day's production of the paired well.
 
-    The join key is ``(api, day)``: a high-frequency site spreads over its days
+    Production, which is far smaller, is put under its site first.  So the
+    readings are shuffled only once, by site and day, both to drop re-sent ones
+    and to meet production.  A high-frequency site spreads over its days
     instead of landing in one task, and each day's production repeats once per
     reading of that day.
     """
-    r = (readings.where(F.col("api").isNotNull())
-         .select("api", "observed_at", F.to_date("observed_at").alias("date"), *measures))
-    h = history.select("api", "date", "well_id", *production_cols)
-    return r.join(h, ["api", "date"], "inner").select(
+    r = readings.select("site", "observed_at", F.to_date("observed_at").alias("date"), *measures)
+    # One sort serves the numbering and the join; an aggregate would hold all measures in memory besides.
+    same = Window.partitionBy("site", "date", "observed_at").orderBy("observed_at")
+    r = r.repartition("site", "date").withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    h = history.join(site_wells.select("site", "api"), "api").select("site", "api", "date", "well_id", *production_cols)
+    return r.join(h, ["site", "date"], "inner").select(
         "api", "well_id", "observed_at", "date", *measures, *production_cols)
 
 

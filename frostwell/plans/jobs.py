@@ -362,16 +362,12 @@ def production_model_kfold(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- site weather --------------------------------------------------------
 
-def _linked(t: Tables) -> DataFrame:
-    return st.site_weather_linked(t.site_weather, t.site_wells)
-
-
 def _history(t: Tables) -> DataFrame:
     return _well_history(t.well_daily, t.well_header, t.site_wells)
 
 
 def _linked_hourly(t: Tables) -> DataFrame:
-    return st.link_hourly_weather(_linked(t), _history(t))
+    return st.link_hourly_weather(t.site_weather, t.site_wells, _history(t))
 
 
 def _shared_linked_hourly(t: Tables) -> DataFrame:

@@ -78,9 +78,9 @@ def empty_site_columns(site_weather: DataFrame) -> DataFrame:
     return long.where(F.col("c.n") == 0).select("site", F.col("c.measure").alias("measure"), "n_rows")
 
 
-def link_hourly_weather(linked: DataFrame, history: DataFrame) -> DataFrame:
-    """Each paired reading with the same GMT day's production of its well."""
-    return _link(linked, history, SITE_MEASURES)
+def link_hourly_weather(site_weather: DataFrame, site_wells: DataFrame, history: DataFrame) -> DataFrame:
+    """Each reading of a paired site, once, with the same GMT day's production of its well."""
+    return _link(site_weather, history, site_wells, SITE_MEASURES)
 
 
 def comparison_rows(rows: DataFrame, start=COMPARED_FROM, end=None) -> DataFrame:

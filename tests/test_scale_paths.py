@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from frostwell.operators import ordering, stats
-from frostwell.plans import jobs, modeling
+from frostwell.plans import jobs, modeling, sites
 from frostwell.plans import winterization as wz
+from frostwell.sources.schemas import PRODUCTION_MEASURES, SITE_MEASURES
 
 
 def test_weighted_welch_equals_repeated_rows(spark):
@@ -36,6 +38,29 @@ def test_only_freezing_days_reach_the_deduplication(spark, data_dir):
     assert plan.index("Aggregate [well_key") < plan.index("LeftSemi, (date")
 
 
+def test_hourly_readings_are_shuffled_once(spark, capsys):
+    at = dt.datetime(2017, 1, 2, 5)
+    readings = [("1,2", at, 3.0), ("1,2", at, 3.0), ("1,2", at.replace(hour=6), None), ("1,2", at.replace(day=3), 4.0),
+                ("1,3", at, 5.0), ("1,4", at, 6.0)]  # made up: one sent twice, one without production, one of a site without a well
+    readings = spark.createDataFrame(readings, "site string, observed_at timestamp_ntz, temp_f double")
+    readings = readings.select("*", *[F.lit(1.0).alias(m) for m in SITE_MEASURES if m != "temp_f"])
+    pairs = spark.createDataFrame([("1,2", "01"), ("1,3", "01")], "site string, api string")
+    history = spark.createDataFrame([("01", at.date(), 7)], "api string, date date, well_id long")
+    history = history.select("*", *[F.lit(8.0).alias(m) for m in PRODUCTION_MEASURES])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        linked = sites.link_hourly_weather(readings, pairs, history)
+        linked.explain("formatted")
+        found = [(r.api, r.well_id, r.observed_at, r.temp_f, r.gas) for r in linked.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(found, key=str) == sorted(
+        [("01", 7, at, 3.0, 8.0), ("01", 7, at.replace(hour=6), None, 8.0), ("01", 7, at, 5.0, 8.0)], key=str)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("temp_f" in columns for columns in shuffled) == 1
+
+
 def test_forest_score_does_not_depend_on_the_layout(spark, data_dir):
     rows = jobs.production_model_features(spark, os.path.join(data_dir, "sf0.001"))
     scores = {modeling.production_model_forest(spark, rows.repartition(n), max_depth=5).first()["r2"] for n in (4, 16)}
