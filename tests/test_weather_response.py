@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from frostwell.operators import nearest
 from frostwell.plans import cold_spells, day_types, local_weather
+from frostwell.sources.schemas import PRODUCTION_MEASURES
 
 DAY = dt.timedelta(days=1)
 
@@ -107,3 +109,31 @@ def test_rows_lie_nearest_to_their_own_type(spark, points):
     assert (distances.min(axis=1) < distances[np.arange(len(types)), types - 1] - 1e-9).mean() <= 0.01
     means = [values[types == i, 0].mean() for i in range(1, number + 1)]
     assert means == sorted(means)
+
+
+def _far_field(spark, monkeypatch, days):
+    """Made-up tables of 40 wells far from 40 sites, where gas follows the temperature at the nearest site, and the search's arguments."""
+    rng = random.Random(8)
+    sites = {f"{40 + rng.random() / 5:.4f},{rng.random():.4f}": [rng.uniform(0, 50) for _ in days] for _ in range(40)}
+    wells = [(i, 42 + rng.random() / 2, rng.random()) for i in range(40)]
+    own = {key: min(sites, key=lambda s: math.dist(_place(lat, lon), _place(*map(float, s.split(","))))) for key, lat, lon in wells}
+    weather = [(s, dt.datetime.combine(d, dt.time(6)), t, None, None) for s, temps in sites.items() for d, t in zip(days, temps, strict=True)]
+    gas = [(key, d, 100 + 2 * t) for key, s in own.items() for d, t in zip(days, sites[s], strict=True)]
+    daily = spark.createDataFrame(gas, "well_key long, date date, gas double").selectExpr(
+        "*", "timestamp(date) as loaded_at", *[f"double(null) as {m}" for m in PRODUCTION_MEASURES if m != "gas"])
+    searched = []
+    monkeypatch.setattr(local_weather, "nearest_sites", lambda *tables: searched.append(tables) or nearest.nearest_sites(*tables))
+    return (daily, spark.createDataFrame(wells, "well_key long, latitude double, longitude double"),
+            spark.createDataFrame(weather, "site string, observed_at timestamp_ntz, temp_f double, wind_chill_f double, wind_gusts_mph double")), searched
+
+
+def _place(lat, lon):
+    lat, lon = math.radians(lat), math.radians(lon)
+    return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+
+def test_lag_response_of_wells_far_from_all_sites(spark, monkeypatch):
+    tables, searched = _far_field(spark, monkeypatch, [dt.date(2017, 1, 1) + i * DAY for i in range(6)])
+    found = [r for r in local_weather.temperature_lag_response(*tables).collect() if r.lag == 0]
+    assert len(found) == 40 and all(r.n == 5 and r.r == pytest.approx(1) for r in found)
+    assert nearest.near_pairs(*searched[0]).count() < 200
