@@ -137,3 +137,10 @@ def test_lag_response_of_wells_far_from_all_sites(spark, monkeypatch):
     found = [r for r in local_weather.temperature_lag_response(*tables).collect() if r.lag == 0]
     assert len(found) == 40 and all(r.n == 5 and r.r == pytest.approx(1) for r in found)
     assert nearest.near_pairs(*searched[0]).count() < 200
+
+
+def test_forecast_of_wells_far_from_all_sites(spark, monkeypatch):
+    tables, searched = _far_field(spark, monkeypatch, [dt.date(2017, month, day) for month in range(1, 11) for day in (3, 17)])
+    found = local_weather.winter_output_forecast(local_weather.local_weather_panel(*tables)).collect()
+    assert len(found) == 40 and all(r.n_days == 2 and r.forecast_gas == pytest.approx(r.actual_gas) for r in found)
+    assert nearest.near_pairs(*searched[0]).count() < 200
